@@ -17,7 +17,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written exactly 'yyyy-MM-dd', else null. Not trimmed."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_month(text: Column) -> Column:
