@@ -28,12 +28,27 @@ _MONEY_LIMIT = 1e16
 _SPLITTER = 134217729.0
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body`` with ``value`` bound to one lambda variable.
+
+    The optimizer inlines a derived column into every expression that uses
+    it; an expression that repeats its input (exact rounding uses it a dozen
+    times) would then grow with each use. Binding the input once keeps every
+    copy small, and the input is computed once per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_number(text: Column) -> Column:
     """Parse raw text to a finite double, or null when it is not a number."""
-    t = trim_all(text)
-    value = t.try_cast("double")
-    ok = t.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(ok, value)
+
+    def parse(t: Column) -> Column:
+        return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+    def finite(v: Column) -> Column:
+        return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+
+    return bind(bind(trim_all(text), parse), finite)
 
 
 def round_half_up(value: Column, scale: int = 2) -> Column:
@@ -46,20 +61,24 @@ def round_half_up(value: Column, scale: int = 2) -> Column:
     the value is null, NaN, infinite or too large for the type.
     """
     factor = float(10**scale)
-    x = F.abs(value)
-    p = x * F.lit(factor)
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    lo = x - hi
-    err = (hi * F.lit(factor) - p) + lo * F.lit(factor)
-    base = F.floor(p)
-    frac = p - base
-    bump = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
-    units = base + F.when(bump, F.lit(1)).otherwise(F.lit(0))
-    signed = F.when(value < 0, -units).otherwise(units)
-    scaled = signed.cast("decimal(20,0)") * F.lit(10 ** -scale).cast(f"decimal({scale + 1},{scale})")
-    fits = value.isNotNull() & ~F.isnan(value) & (x < F.lit(_MONEY_LIMIT))
-    return F.when(fits, scaled.try_cast(f"decimal(18,{scale})"))
+
+    def rounded(v: Column) -> Column:
+        x = F.abs(v)
+        p = x * F.lit(factor)
+        c = x * F.lit(_SPLITTER)
+        hi = c - (c - x)
+        lo = x - hi
+        err = (hi * F.lit(factor) - p) + lo * F.lit(factor)
+        base = F.floor(p)
+        frac = p - base
+        bump = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
+        units = base + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+        signed = F.when(v < 0, -units).otherwise(units)
+        scaled = signed.cast("decimal(20,0)") * F.lit(10 ** -scale).cast(f"decimal({scale + 1},{scale})")
+        fits = v.isNotNull() & ~F.isnan(v) & (x < F.lit(_MONEY_LIMIT))
+        return F.when(fits, scaled.try_cast(f"decimal(18,{scale})"))
+
+    return bind(value.cast("double"), rounded)
 
 
 def money(value: Column) -> Column:

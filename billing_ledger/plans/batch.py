@@ -38,9 +38,10 @@ def _outcomes(applied: Applied, table: str, action: str) -> DataFrame:
     )
 
 
-def _cut(ledger: Ledger) -> Ledger:
-    """Materialise the ledger so later phases start from stored tables."""
-    return Ledger(**{name: df.checkpoint(eager=True) for name, df in ledger.tables().items()})
+def _cut(ledger: Ledger, *changed: str) -> Ledger:
+    """Materialise the tables a phase changed, so later phases start from
+    stored tables instead of replaying the whole batch."""
+    return ledger.with_tables(**{name: getattr(ledger, name).checkpoint(eager=True) for name in changed})
 
 
 def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> tuple[Ledger, DataFrame]:
@@ -54,31 +55,33 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     outcomes: list[DataFrame] = []
 
     def step(applied: Applied, table: str, action: str) -> Ledger:
-        outcomes.append(_outcomes(applied, table, action).checkpoint(eager=True))
+        # Outcomes read the ledger as of their phase, which the cuts below
+        # keep short, so they need no materialisation of their own.
+        outcomes.append(_outcomes(applied, table, action))
         return applied.ledger
 
     ledger = step(accounts.account_registration(ledger, reqs["account_requests"]), "account_requests", "register")
     ledger = step(accounts.identity_sign_in(ledger, reqs["account_requests"]), "account_requests", "google")
     cleanup = accounts.login_cleanup(ledger, reqs["account_requests"], now)
     ledger = cleanup.ledger
-    ledger = _cut(ledger)
+    ledger = _cut(ledger, "tenants", "logins")
 
     ledger = step(intake.client_onboarding(ledger, reqs["client_requests"]), "client_requests", "create")
     ledger = step(corrections.client_removal(ledger, reqs["client_requests"]), "client_requests", "delete")
-    ledger = _cut(ledger)
+    ledger = _cut(ledger, "practice_clients")
 
     ledger = step(intake.session_logging(ledger, reqs["session_requests"]), "session_requests", "create")
     ledger = step(intake.session_correction(ledger, reqs["session_requests"]), "session_requests", "edit")
     ledger = step(intake.session_removal(ledger, reqs["session_requests"]), "session_requests", "delete")
-    ledger = _cut(ledger)
+    ledger = _cut(ledger, "session_logs")
 
     ledger = step(billing.month_end_billing(ledger, reqs["invoice_requests"], profile), "invoice_requests", "bill")
-    ledger = _cut(ledger)
+    ledger = _cut(ledger, "invoices", "session_logs", "practice_clients")
     ledger = step(corrections.invoice_void(ledger, reqs["invoice_requests"]), "invoice_requests", "void")
     published, shared = corrections.share_link_publish(ledger, reqs["invoice_requests"])
     ledger = step(shared, "invoice_requests", "share")
     ledger = step(corrections.payment_reversal(ledger, reqs["invoice_requests"]), "invoice_requests", "unpay")
-    ledger = _cut(ledger)
+    ledger = _cut(ledger, "invoices", "session_logs", "invoice_share_links", "payments")
     ledger = step(payments.payment_posting(ledger, reqs["invoice_requests"], as_of), "invoice_requests", "pay")
 
     out = outcomes[0]
