@@ -402,3 +402,34 @@ __all__ = [
     "status_of",
     "money",
 ]
+
+
+# Days-past-due buckets of the aging report: (label, first day, last day).
+AGING_BUCKETS = [
+    ("not_due", None, 0),
+    ("1-30", 1, 30),
+    ("31-60", 31, 60),
+    ("61-90", 61, 90),
+    ("90+", 91, None),
+]
+
+
+def receivables_aging(ledger: Ledger, as_of: dt.date) -> DataFrame:
+    """Per tenant and days-past-due bucket: invoices still owing money (status
+    balance above 0.001), their count and balances. Days past due run from the
+    due date to ``as_of``; an invoice due on or after ``as_of`` is not due."""
+    st = invoice_status_full(ledger, as_of).filter(F.col("balance") > OWING)
+    days = F.datediff(F.lit(as_of), F.col("due_date"))
+    bucket = None
+    for label, first, last in AGING_BUCKETS:
+        cond = F.lit(True)
+        if first is not None:
+            cond = cond & (days >= first)
+        if last is not None:
+            cond = cond & (days <= last)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return st.groupBy("user_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        sum_money(F.col("balance")).alias("balance_total"),
+        F.max(days).alias("max_days_past_due"),
+    )

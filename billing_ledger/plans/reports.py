@@ -161,3 +161,7 @@ def tenant_directory(spark: SparkSession, path: str) -> DataFrame:
 
 def active_logins(spark: SparkSession, path: str, now: dt.datetime = NOW) -> DataFrame:
     return listings.active_logins(read_ledger(spark, path), now)
+
+
+def receivables_aging(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return receivables.receivables_aging(read_ledger(spark, path), as_of)

@@ -103,3 +103,22 @@ def test_client_reports_sum_to_tenant_metrics(spark, sf001):
     per_tenant = {r["user_id"]: r["session_count"] for r in jobs.monthly_metrics(spark, ledger_path).collect()}
     for r in per_client:
         assert r[1] <= per_tenant[r["user_id"]]
+
+
+def test_aging_buckets_match_status_rule(spark, sf001):
+    status = brute.invoice_status(sf001, AS_OF)
+    invoices = {i["id"]: i for i in brute.load(sf001, "invoices")}
+    want: dict[tuple, list] = {}
+    for inv_id, s in status.items():
+        if s["balance"] <= Decimal("0.001"):
+            continue
+        days = (AS_OF - invoices[inv_id]["due_date"]).days
+        bucket = ("not_due" if days <= 0 else "1-30" if days <= 30 else "31-60" if days <= 60
+                  else "61-90" if days <= 90 else "90+")
+        acc = want.setdefault((s["user_id"], bucket), [0, Decimal("0"), None])
+        acc[0] += 1
+        acc[1] += s["balance"]
+        acc[2] = days if acc[2] is None else max(acc[2], days)
+    got = {(r["user_id"], r["bucket"]): [r["invoice_count"], r["balance_total"], r["max_days_past_due"]]
+           for r in jobs.receivables_aging(spark, sf001).collect()}
+    assert got == want
