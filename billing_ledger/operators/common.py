@@ -39,15 +39,67 @@ def distinct_seq(requests: DataFrame, action: str | Sequence[str]) -> DataFrame:
     return requests.filter(F.col("action").isin(actions)).dropDuplicates(["seq"])
 
 
+# A key is "hot" when it holds more than both of these; there can then be at
+# most MAX_HOT_KEYS hot keys, so their list is small enough to broadcast.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
 def number_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
     name: str = "position",
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Number rows from 1 within each partition in the given order."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    """Number rows from 1 within each partition key in the given order.
+
+    Keys of ordinary size use a window partitioned by the key. A key holding
+    more than ``hot_key_rows`` rows (and more than 1/MAX_HOT_KEYS of all rows)
+    would put all its rows into one task, so its rows are range-partitioned
+    over many tasks instead, numbered within each task, and shifted by the
+    number of the key's rows in earlier tasks. The order columns must
+    identify rows uniquely within a key.
+    """
+    keys = list(partition_by)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    hot = (
+        counts.crossJoin(F.broadcast(total))
+        .filter(
+            (F.col("_rows") > F.lit(hot_key_rows))
+            & (F.col("_rows") * F.lit(MAX_HOT_KEYS) > F.col("_total"))
+        )
+        .select(*keys)
+    )
+    # At most MAX_HOT_KEYS rows by the filter above.
+    hot = F.broadcast(hot)
+    cold = df.join(hot, keys, "left_anti")
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    cold_numbered = cold.withColumn(name, F.row_number().over(w))
+    hot_rows = df.join(hot, keys, "left_semi")
+    return cold_numbered.unionByName(_number_hot_keys(hot_rows, keys, order_by, name))
+
+
+def _number_hot_keys(df: DataFrame, keys: list[str], order_by: Sequence[Column], name: str) -> DataFrame:
+    """Distributed numbering of a few very large keys (see number_rows)."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc() for k in keys] + list(order_by)
+    ranged = (
+        df.repartitionByRange(parts, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    )
+    # One row per (hot key, task): bounded by hot keys times tasks.
+    stats = ranged.groupBy(*keys, "_part").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = ranged.join(F.broadcast(offsets), [*keys, "_part"], "inner")
+    position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return out.withColumn(name, position.cast("int")).drop("_mid", "_part", "_first", "_offset")
 
 
 def top_rows(

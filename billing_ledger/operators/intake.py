@@ -40,10 +40,6 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _first_in_order(partition: list[str], order: str = "seq") -> Column:
-    return F.row_number().over(Window.partitionBy(*partition).orderBy(F.col(order).asc()))
-
-
 def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
     """Clean and validate new-client requests; append the accepted clients.
 
@@ -130,8 +126,14 @@ def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
 
 
 def _append_new(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Append rows whose id is not stored yet, so a rerun adds nothing."""
-    fresh = new_rows.join(table.select(F.col("id").alias("_existing")), F.col("id") == F.col("_existing"), "left_anti")
+    """Append rows whose id is not stored yet, so a rerun adds nothing.
+
+    The stored ids are semi-joined with the (small) new ids, so the join can
+    broadcast the new side; the stored id column is never shuffled.
+    """
+    new_ids = new_rows.select(F.col("id").alias("_new_id"))
+    stored = table.select("id").join(new_ids, F.col("id") == F.col("_new_id"), "left_semi")
+    fresh = new_rows.join(stored.select(F.col("id").alias("_stored")), F.col("id") == F.col("_stored"), "left_anti")
     return table.unionByName(fresh.select(*table.columns))
 
 
