@@ -11,7 +11,6 @@ from billing_ledger.functions.dates import display_date, month_label
 from billing_ledger.functions.numbers import format_rupees
 from billing_ledger.operators.common import global_position, number_rows, owned, top_rows
 from billing_ledger.operators.receivables import (
-    OWING,
     client_receivables,
     enrich_status,
     invoice_balances,

@@ -197,3 +197,37 @@ def month_end_billing(path: str) -> dict[str, tuple]:
         counters[c["id"]] += 1
         out[r["request_id"]] = (None, number_, amount, float(len(sessions)), r2(float(amount) / len(sessions)))
     return out
+
+
+def identity_sign_in(path: str) -> dict[str, tuple]:
+    """Sign-in rule, one request at a time: (reason, outcome, user or None)."""
+    tenants = load(path, "tenants")
+    by_sub = {t["google_sub"]: t["id"] for t in sorted(tenants, key=lambda t: t["created_at"], reverse=True)
+              if t["google_sub"]}
+    by_email = {t["email"]: t for t in tenants}
+    sub_of = {t["id"]: t["google_sub"] for t in tenants}
+    out = {}
+    for r in firsts(load(path, "account_requests"), {"google"}):
+        sub = r["sub"] or ""
+        email = trim(r["email"]).lower()
+        if not sub or not email:
+            out[r["request_id"]] = ("incomplete_profile", None, None)
+        elif r["email_verified"] is not True:
+            out[r["request_id"]] = ("unverified_email", None, None)
+        elif sub in by_sub:
+            out[r["request_id"]] = (None, "signed_in", by_sub[sub])
+        elif email in by_email:
+            t = by_email[email]
+            if sub_of.get(t["id"]):
+                out[r["request_id"]] = ("linked_elsewhere", None, None)
+            else:
+                sub_of[t["id"]] = sub
+                by_sub[sub] = t["id"]
+                out[r["request_id"]] = (None, "linked", t["id"])
+        else:
+            new_id = "new:" + r["request_id"]
+            by_email[email] = {"id": new_id}
+            sub_of[new_id] = sub
+            by_sub[sub] = new_id
+            out[r["request_id"]] = (None, "created", new_id)
+    return out
