@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billing_ledger.operators.common import first_arrivals
+from billing_ledger.operators.common import first_arrivals, targeted
 from billing_ledger.sources.ledger import Ledger
 
 
@@ -50,8 +50,10 @@ def ownership_check(ledger: Ledger, requests: DataFrame) -> DataFrame:
     req = first_arrivals(requests, ["pay", "share", "void", "unpay"]).withColumn(
         "target_id", F.when(F.col("action").isin("pay", "share"), F.col("invoice_id")).otherwise(F.col("id"))
     )
-    inv = ledger.invoices.select(F.col("id").alias("_oid"), F.col("user_id").alias("_ouser"), F.lit("invoice").alias("_kind"))
-    pay = ledger.payments.join(
+    invoices = targeted(ledger.invoices, req, ["id"], ["target_id"])
+    payments = targeted(ledger.payments, req, ["id"], ["target_id"])
+    inv = invoices.select(F.col("id").alias("_oid"), F.col("user_id").alias("_ouser"), F.lit("invoice").alias("_kind"))
+    pay = payments.join(
         ledger.invoices.select(F.col("id").alias("_pinv"), F.col("user_id").alias("_ouser")),
         F.col("invoice_id") == F.col("_pinv"),
         "inner",

@@ -33,6 +33,22 @@ def first_arrivals(requests: DataFrame, action: str | Sequence[str] | None = Non
     return first.select("request_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def targeted(table: DataFrame, targets: DataFrame, table_cols: Sequence[str], target_cols: Sequence[str]) -> DataFrame:
+    """Rows of a (large) ledger table that a (small) request batch refers to.
+
+    A semi join against the distinct target keys: the key side can be
+    broadcast when it is measured small, so the large table is filtered in
+    place instead of being shuffled, and a request job's cost follows the
+    batch rather than the ledger.
+    """
+    keys = targets.select(*[F.col(t).alias(f"_target_{i}") for i, t in enumerate(target_cols)]).distinct()
+    cond = None
+    for i, c in enumerate(table_cols):
+        term = table[c] == keys[f"_target_{i}"]
+        cond = term if cond is None else cond & term
+    return table.join(keys, cond, "left_semi")
+
+
 def distinct_seq(requests: DataFrame, action: str | Sequence[str]) -> DataFrame:
     """One row per distinct seq (rows equal in seq are delivery copies)."""
     actions = [action] if isinstance(action, str) else list(action)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billing_ledger.functions.dates import parse_date
 from billing_ledger.functions.money import MONEY_TYPE, money, parse_number, round_half_up
 from billing_ledger.functions.text import clean_code, clean_session_type, clean_text, clean_upper
-from billing_ledger.operators.common import first_arrivals
+from billing_ledger.operators.common import first_arrivals, targeted
 from billing_ledger.sources.ledger import Ledger, uuid_from
 
 _INT_MAX = 2147483647
@@ -65,9 +65,12 @@ def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
         clean_upper(F.col("gstin")).alias("gstin"),
         clean_upper(F.col("pan")).alias("pan"),
     )
-    taken = ledger.practice_clients.select(
-        F.col("user_id").alias("_uid"), F.col("code").alias("_code")
-    ).distinct().withColumn("_taken", F.lit(True))
+    taken = (
+        targeted(ledger.practice_clients, cleaned, ["user_id", "code"], ["user_id", "code"])
+        .select(F.col("user_id").alias("_uid"), F.col("code").alias("_code"))
+        .distinct()
+        .withColumn("_taken", F.lit(True))
+    )
     missing = (F.col("name") == "") | (F.col("code") == "")
     df = cleaned.join(taken, (cleaned.user_id == taken._uid) & (cleaned.code == taken._code), "left")
     # rank among complete requests for the same tenant and code
@@ -157,7 +160,7 @@ def session_logging(ledger: Ledger, requests: DataFrame) -> Applied:
     in already billed months are accepted and stay unbilled.
     """
     req = first_arrivals(requests, "create")
-    clients = ledger.practice_clients.select(
+    clients = targeted(ledger.practice_clients, req, ["id"], ["client_id"]).select(
         F.col("id").alias("_cid"),
         F.col("user_id").alias("_cuid"),
         "default_therapy_fee",
@@ -233,10 +236,12 @@ def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
     session, the accepted edit with the highest seq wins.
     """
     req = first_arrivals(requests, "edit")
-    sessions = ledger.session_logs.select(
+    sessions = targeted(ledger.session_logs, req, ["id"], ["id"]).select(
         F.col("id").alias("_sid"), F.col("user_id").alias("_suid"), F.col("invoice_id").alias("_sinv")
     )
-    clients = ledger.practice_clients.select(F.col("id").alias("_cid"), F.col("user_id").alias("_cuid"))
+    clients = targeted(ledger.practice_clients, req, ["id"], ["client_id"]).select(
+        F.col("id").alias("_cid"), F.col("user_id").alias("_cuid")
+    )
     df = req.join(sessions, (req.id == sessions._sid) & (req.user_id == sessions._suid), "left")
     df = df.join(clients, (df.client_id == clients._cid) & (df.user_id == clients._cuid), "left")
     duration, duration_ok = _duration(F.col("duration_minutes"))
@@ -306,7 +311,7 @@ def session_removal(ledger: Ledger, requests: DataFrame) -> Applied:
     one deleted by an earlier request), 'invoiced_session'.
     """
     req = first_arrivals(requests, "delete")
-    sessions = ledger.session_logs.select(
+    sessions = targeted(ledger.session_logs, req, ["id"], ["id"]).select(
         F.col("id").alias("_sid"), F.col("user_id").alias("_suid"), F.col("invoice_id").alias("_sinv")
     )
     df = req.join(sessions, (req.id == sessions._sid) & (req.user_id == sessions._suid), "left")
