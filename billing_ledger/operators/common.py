@@ -36,12 +36,14 @@ def first_arrivals(requests: DataFrame, action: str | Sequence[str] | None = Non
 def targeted(table: DataFrame, targets: DataFrame, table_cols: Sequence[str], target_cols: Sequence[str]) -> DataFrame:
     """Rows of a (large) ledger table that a (small) request batch refers to.
 
-    A semi join against the distinct target keys: the key side can be
+    A semi join against the target keys: the key side can be
     broadcast when it is measured small, so the large table is filtered in
     place instead of being shuffled, and a request job's cost follows the
     batch rather than the ledger.
     """
-    keys = targets.select(*[F.col(t).alias(f"_target_{i}") for i, t in enumerate(target_cols)]).distinct()
+    # A semi join keeps each table row once however often a key repeats, so
+    # the keys need no de-duplicating shuffle.
+    keys = targets.select(*[F.col(t).alias(f"_target_{i}") for i, t in enumerate(target_cols)])
     cond = None
     for i, c in enumerate(table_cols):
         term = table[c] == keys[f"_target_{i}"]
@@ -61,12 +63,25 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def hot_keys(sizes: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> list[tuple]:
+    """Keys holding more than ``hot_key_rows`` rows and more than 1/MAX_HOT_KEYS
+    of all rows of ``sizes``. There are at most MAX_HOT_KEYS of them, so the
+    list is collected; counting is partially aggregated map-side."""
+    counts = sizes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    hot = counts.crossJoin(F.broadcast(total)).filter(
+        (F.col("_rows") > F.lit(hot_key_rows)) & (F.col("_rows") * F.lit(MAX_HOT_KEYS) > F.col("_total"))
+    )
+    return [tuple(r) for r in hot.select(*keys).collect()]
+
+
 def number_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
     name: str = "position",
     hot_key_rows: int = HOT_KEY_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each partition key in the given order.
 
@@ -74,26 +89,22 @@ def number_rows(
     more than ``hot_key_rows`` rows (and more than 1/MAX_HOT_KEYS of all rows)
     would put all its rows into one task, so its rows are range-partitioned
     over many tasks instead, numbered within each task, and shifted by the
-    number of the key's rows in earlier tasks. The order columns must
-    identify rows uniquely within a key.
+    number of the key's rows in earlier tasks. ``sizes`` is a cheap table
+    whose per-key row counts bound the groups of ``df`` (for example the key
+    column of the base table ``df`` was filtered from); it defaults to ``df``.
+    The order columns must identify rows uniquely within a key.
     """
     keys = list(partition_by)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    hot = (
-        counts.crossJoin(F.broadcast(total))
-        .filter(
-            (F.col("_rows") > F.lit(hot_key_rows))
-            & (F.col("_rows") * F.lit(MAX_HOT_KEYS) > F.col("_total"))
-        )
-        .select(*keys)
-    )
-    # At most MAX_HOT_KEYS rows by the filter above.
-    hot = F.broadcast(hot)
-    cold = df.join(hot, keys, "left_anti")
     w = Window.partitionBy(*keys).orderBy(*order_by)
+    found = hot_keys(sizes if sizes is not None else df, keys, hot_key_rows)
+    if not found:
+        return df.withColumn(name, F.row_number().over(w))
+    schema = df.select(*keys).schema
+    # At most MAX_HOT_KEYS rows, so bounded by construction.
+    hot = F.broadcast(df.sparkSession.createDataFrame(found, schema))
+    cold = df.join(hot, [df[k].eqNullSafe(hot[k]) for k in keys], "left_anti")
+    hot_rows = df.join(hot, [df[k].eqNullSafe(hot[k]) for k in keys], "left_semi")
     cold_numbered = cold.withColumn(name, F.row_number().over(w))
-    hot_rows = df.join(hot, keys, "left_semi")
     return cold_numbered.unionByName(_number_hot_keys(hot_rows, keys, order_by, name))
 
 

@@ -84,6 +84,7 @@ def invoice_lines(ledger: Ledger) -> DataFrame:
         ["invoice_id"],
         [F.col("session_date").asc(), F.col("created_at").asc(), F.col("id").asc()],
         "line_no",
+        sizes=ledger.session_logs.select("invoice_id"),
     ).select(
         "invoice_id",
         "line_no",
@@ -115,6 +116,7 @@ def _payment_arrays(ledger: Ledger) -> DataFrame:
         ["invoice_id"],
         [F.col("payment_date").desc(), F.col("created_at").desc(), F.col("id").asc()],
         "_pos",
+        sizes=ledger.payments.select("invoice_id"),
     )
     return p.groupBy(F.col("invoice_id").alias("_pay_invoice")).agg(
         F.transform(

@@ -134,6 +134,7 @@ def payment_history(ledger: Ledger) -> DataFrame:
         df,
         ["invoice_id"],
         [F.col("payment_date").desc(), F.col("created_at").desc(), F.col("id").asc()],
+        sizes=ledger.payments.select("invoice_id"),
     )
     return df.select(
         F.col("id").alias("payment_id"),
@@ -190,7 +191,9 @@ def client_directory(ledger: Ledger) -> DataFrame:
         F.col("client_id").alias("_cid"), F.col("user_id").alias("_uid"), "outstanding", "invoice_count"
     )
     df = c.join(stats, (c.id == stats._cid) & (c.user_id == stats._uid), "left")
-    df = number_rows(df, ["user_id"], [F.col("created_at").desc(), F.col("id").asc()])
+    df = number_rows(
+        df, ["user_id"], [F.col("created_at").desc(), F.col("id").asc()], sizes=ledger.practice_clients.select("user_id")
+    )
     return df.select(
         "user_id",
         "position",
@@ -211,7 +214,9 @@ def invoice_register(ledger: Ledger, as_of: dt.date) -> DataFrame:
     status = invoice_status_full(ledger, as_of)
     links = ledger.invoice_share_links.select(F.col("invoice_id").alias("_link_invoice"), "token")
     df = status.join(links, status.invoice_id == links._link_invoice, "left")
-    df = number_rows(df, ["user_id"], [F.col("created_at").desc(), F.col("invoice_id").asc()])
+    df = number_rows(
+        df, ["user_id"], [F.col("created_at").desc(), F.col("invoice_id").asc()], sizes=ledger.invoices.select("user_id")
+    )
     return df.select(
         "user_id",
         "position",
@@ -232,7 +237,9 @@ def invoice_register(ledger: Ledger, as_of: dt.date) -> DataFrame:
 def overdue_notices(ledger: Ledger, as_of: dt.date) -> DataFrame:
     """Reminder list of past-due unpaid or part-paid invoices per tenant."""
     df = pending_invoices(ledger, as_of).drop("position").filter(F.col("due_date") < F.lit(as_of))
-    df = number_rows(df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()])
+    df = number_rows(
+        df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()], sizes=ledger.invoices.select("user_id")
+    )
     return df.select(
         "user_id",
         "invoice_id",
