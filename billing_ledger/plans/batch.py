@@ -63,8 +63,8 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     ledger = step(accounts.account_registration(ledger, reqs["account_requests"]), "account_requests", "register")
     ledger = step(accounts.identity_sign_in(ledger, reqs["account_requests"]), "account_requests", "google")
     cleanup = accounts.login_cleanup(ledger, reqs["account_requests"], now)
+    # No later phase reads tenants or logins, so they need no cut here.
     ledger = cleanup.ledger
-    ledger = _cut(ledger, "tenants", "logins")
 
     ledger = step(intake.client_onboarding(ledger, reqs["client_requests"]), "client_requests", "create")
     ledger = step(corrections.client_removal(ledger, reqs["client_requests"]), "client_requests", "delete")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from billing_ledger.operators import accounts, audits, billing, corrections, intake, payments
 from billing_ledger.operators.intake import Applied
-from billing_ledger.sources.ledger import Ledger, read_issuer_profile, read_ledger, read_requests, single_row
+from billing_ledger.sources.ledger import Ledger, only_row, read_issuer_profile, read_ledger, read_requests
 from billing_ledger.sources.snapshot import publish
 
 AS_OF = dt.date(2026, 4, 15)
@@ -25,7 +25,7 @@ BACKLOG_MONTH = "2026-03"
 
 def load_issuer(spark: SparkSession, path: str) -> Row:
     """The issuer record as a driver-side row; the table must have exactly one row."""
-    return single_row(read_issuer_profile(spark, path), "issuer_profile").first()
+    return only_row(read_issuer_profile(spark, path), "issuer_profile")
 
 
 def _apply(spark: SparkSession, path: str) -> tuple[Ledger, dict[str, DataFrame]]:

@@ -114,12 +114,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def single_row(df: DataFrame, what: str) -> DataFrame:
     """Fail the job unless ``df`` has exactly one row; return it unchanged."""
-    n = df.count()
-    if n != 1:
-        raise ValueError(f"{what} must have exactly one row, found {n}")
+    only_row(df, what)
     return df
 
 
+def only_row(df: DataFrame, what: str):
+    """The single row of a one-row table, read with one small job; fails
+    unless there is exactly one."""
+    rows = df.take(2)
+    if not rows:
+        raise ValueError(f"{what} must have exactly one row, found none")
+    if len(rows) > 1:
+        raise ValueError(f"{what} must have exactly one row, found several")
+    return rows[0]
+
+
 def uuid_from(*parts) -> "F.Column":
     """A UUID-shaped id derived from the given columns with SHA-256.
 
