@@ -124,7 +124,7 @@ def test_cascade_delete(spark):
 def test_published_changes_add_no_violations(spark, sf001, scratch_dir):
     before = {tuple(r) for r in maintenance_jobs.constraint_audit(spark, sf001).collect()}
     snap = jobs.publish_month_end_billing(spark, sf001, scratch_dir, "billed")
-    assert is_committed(snap)
+    assert is_committed(spark, snap)
     after_ledger = read_snapshot(spark, snap)
     after = {tuple(r) for r in maintenance.constraint_audit(after_ledger).collect()}
     assert after - before == set()
