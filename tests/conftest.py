@@ -43,3 +43,10 @@ def sf001(data_dir) -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def ledger_dir(request, data_dir) -> str:
+    """Whole-table checks run on sf0.01 and on the small copy of the tables
+    that holds nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)

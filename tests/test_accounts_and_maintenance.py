@@ -17,9 +17,9 @@ from tests.helpers import make_ledger, make_requests
 from tests.test_requests import T0, _client, _invoice, _req
 
 
-def test_sign_in_matches_sequential(spark, sf001):
-    want = brute.identity_sign_in(sf001)
-    rows = jobs.identity_sign_in(spark, sf001).collect()
+def test_sign_in_matches_sequential(spark, ledger_dir):
+    want = brute.identity_sign_in(ledger_dir)
+    rows = jobs.identity_sign_in(spark, ledger_dir).collect()
     # the simulation names a created account after its request
     created = {r["user_id"]: "new:" + r["request_id"] for r in rows if r["outcome"] == "created"}
     got = {r["request_id"]: (r["reason"], r["outcome"], created.get(r["user_id"], r["user_id"])) for r in rows}
@@ -121,9 +121,9 @@ def test_cascade_delete(spark):
     assert out.session_logs.first()["invoice_id"] is None
 
 
-def test_published_changes_add_no_violations(spark, sf001, scratch_dir):
-    before = {tuple(r) for r in maintenance_jobs.constraint_audit(spark, sf001).collect()}
-    snap = jobs.publish_month_end_billing(spark, sf001, scratch_dir, "billed")
+def test_published_changes_add_no_violations(spark, ledger_dir, scratch_dir):
+    before = {tuple(r) for r in maintenance_jobs.constraint_audit(spark, ledger_dir).collect()}
+    snap = jobs.publish_month_end_billing(spark, ledger_dir, scratch_dir, "billed")
     assert is_committed(spark, snap)
     after_ledger = read_snapshot(spark, snap)
     after = {tuple(r) for r in maintenance.constraint_audit(after_ledger).collect()}
@@ -137,7 +137,7 @@ def test_published_changes_add_no_violations(spark, sf001, scratch_dir):
         F.sum("amount")).first()[0]
     assert accepted == len(new_ids)
     # billing the published snapshot again with the same requests adds nothing
-    again = billing.month_end_billing(after_ledger, read_requests(spark, sf001, "invoice_requests"),
-                                      jobs.load_issuer(spark, sf001))
+    again = billing.month_end_billing(after_ledger, read_requests(spark, ledger_dir, "invoice_requests"),
+                                      jobs.load_issuer(spark, ledger_dir))
     assert again.results.filter(F.col("reason").isNull()).count() == 0
     assert again.ledger.invoices.count() == after_ledger.invoices.count()

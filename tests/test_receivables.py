@@ -67,9 +67,9 @@ def test_gst_examples(spark):
     assert g["upper"]["tax_label_one"] == "CGST"
 
 
-def test_invoice_status_matches_rule_on_whole_table(spark, sf001):
-    want = brute.invoice_status(sf001, AS_OF)
-    got = {r["invoice_id"]: r for r in jobs.invoice_status(spark, sf001).collect()}
+def test_invoice_status_matches_rule_on_whole_table(spark, ledger_dir):
+    want = brute.invoice_status(ledger_dir, AS_OF)
+    got = {r["invoice_id"]: r for r in jobs.invoice_status(spark, ledger_dir).collect()}
     assert set(got) == set(want)
     for k, w in want.items():
         g = got[k]
@@ -97,17 +97,17 @@ def test_month_report_time_bases(spark):
     assert history == set(expected)
 
 
-def test_client_reports_sum_to_tenant_metrics(spark, sf001):
-    ledger_path = sf001
+def test_client_reports_sum_to_tenant_metrics(spark, ledger_dir):
+    ledger_path = ledger_dir
     per_client = jobs.client_month_report(spark, ledger_path).groupBy("user_id").sum("session_count").collect()
     per_tenant = {r["user_id"]: r["session_count"] for r in jobs.monthly_metrics(spark, ledger_path).collect()}
     for r in per_client:
         assert r[1] <= per_tenant[r["user_id"]]
 
 
-def test_aging_buckets_match_status_rule(spark, sf001):
-    status = brute.invoice_status(sf001, AS_OF)
-    invoices = {i["id"]: i for i in brute.load(sf001, "invoices")}
+def test_aging_buckets_match_status_rule(spark, ledger_dir):
+    status = brute.invoice_status(ledger_dir, AS_OF)
+    invoices = {i["id"]: i for i in brute.load(ledger_dir, "invoices")}
     want: dict[tuple, list] = {}
     for inv_id, s in status.items():
         if s["balance"] <= Decimal("0.001"):
@@ -120,5 +120,5 @@ def test_aging_buckets_match_status_rule(spark, sf001):
         acc[1] += s["balance"]
         acc[2] = days if acc[2] is None else max(acc[2], days)
     got = {(r["user_id"], r["bucket"]): [r["invoice_count"], r["balance_total"], r["max_days_past_due"]]
-           for r in jobs.receivables_aging(spark, sf001).collect()}
+           for r in jobs.receivables_aging(spark, ledger_dir).collect()}
     assert got == want

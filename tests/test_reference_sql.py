@@ -30,23 +30,29 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+# sf0.01, and a small copy of the tables with nulls, repeated rows and repeated keys
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, t + '.parquet')}')")
+    yield path, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_reference_sql(spark, folder, name):
+    path, duck = folder
     sql = reference_sql()[name]
     rel = duck.sql(sql)
     expected_columns = list(rel.columns)
     want = rows_of_python(rel.fetchall())
-    actual = _job(name)(spark, sf001)
+    actual = _job(name)(spark, path)
     assert list(actual.columns) == expected_columns
     got = rows_of_spark(actual)
     assert len(got) == len(want)

@@ -223,16 +223,16 @@ def test_share_refresh_keeps_link_id(spark):
 
 # whole-table checks against the sequential versions ------------------------------------
 
-def test_payment_posting_matches_sequential(spark, sf001):
-    want = brute.payment_posting(sf001, AS_OF)
-    got = {r["request_id"]: (r["reason"], r["balance_after"]) for r in jobs.payment_posting(spark, sf001).collect()}
+def test_payment_posting_matches_sequential(spark, ledger_dir):
+    want = brute.payment_posting(ledger_dir, AS_OF)
+    got = {r["request_id"]: (r["reason"], r["balance_after"]) for r in jobs.payment_posting(spark, ledger_dir).collect()}
     assert got == want
 
 
-def test_billing_matches_sequential(spark, sf001):
-    want = brute.month_end_billing(sf001)
+def test_billing_matches_sequential(spark, ledger_dir):
+    want = brute.month_end_billing(ledger_dir)
     got = {}
-    for r in jobs.month_end_billing(spark, sf001).collect():
+    for r in jobs.month_end_billing(spark, ledger_dir).collect():
         if r["reason"] is None:
             got[r["request_id"]] = (None, r["invoice_number"], r["amount"], r["quantity"], r["rate"])
         else:
@@ -240,39 +240,39 @@ def test_billing_matches_sequential(spark, sf001):
     assert got == want
 
 
-def test_onboarding_matches_sequential(spark, sf001):
-    want = brute.client_onboarding(sf001)
-    got = {r["request_id"]: r["reason"] for r in jobs.client_onboarding(spark, sf001).collect()}
+def test_onboarding_matches_sequential(spark, ledger_dir):
+    want = brute.client_onboarding(ledger_dir)
+    got = {r["request_id"]: r["reason"] for r in jobs.client_onboarding(spark, ledger_dir).collect()}
     assert got == want
 
 
 @pytest.mark.parametrize("job", ["session_removal", "client_removal", "invoice_void", "payment_reversal"])
-def test_removals_match_sequential(spark, sf001, job):
-    sessions = brute.load(sf001, "session_logs")
-    invoices = brute.load(sf001, "invoices")
-    clients = brute.load(sf001, "practice_clients")
+def test_removals_match_sequential(spark, ledger_dir, job):
+    sessions = brute.load(ledger_dir, "session_logs")
+    invoices = brute.load(ledger_dir, "invoices")
+    clients = brute.load(ledger_dir, "practice_clients")
     client_ids = {c["id"] for c in clients}
     inv_user = {i["id"]: i["user_id"] for i in invoices}
     if job == "session_removal":
-        want = brute.first_target_removal(sf001, "session_requests", "delete",
+        want = brute.first_target_removal(ledger_dir, "session_requests", "delete",
                                           {s["id"]: s["user_id"] for s in sessions},
                                           {s["id"] for s in sessions if s["invoice_id"] is not None},
                                           "unknown_session", "invoiced_session")
     elif job == "client_removal":
         deps = {(s["client_id"], s["user_id"]) for s in sessions} | {(i["client_id"], i["user_id"]) for i in invoices}
-        want = brute.first_target_removal(sf001, "client_requests", "delete",
+        want = brute.first_target_removal(ledger_dir, "client_requests", "delete",
                                           {c["id"]: c["user_id"] for c in clients},
                                           {c["id"] for c in clients if (c["id"], c["user_id"]) in deps},
                                           "unknown_client", "has_dependents")
     elif job == "invoice_void":
-        paid = {p["invoice_id"] for p in brute.load(sf001, "payments")}
-        want = brute.first_target_removal(sf001, "invoice_requests", "void",
+        paid = {p["invoice_id"] for p in brute.load(ledger_dir, "payments")}
+        want = brute.first_target_removal(ledger_dir, "invoice_requests", "void",
                                           {i["id"]: i["user_id"] for i in invoices if i["client_id"] in client_ids},
                                           paid, "unknown_invoice", "has_payments")
     else:
-        pays = brute.load(sf001, "payments")
-        want = brute.first_target_removal(sf001, "invoice_requests", "unpay",
+        pays = brute.load(ledger_dir, "payments")
+        want = brute.first_target_removal(ledger_dir, "invoice_requests", "unpay",
                                           {p["id"]: inv_user[p["invoice_id"]] for p in pays if p["invoice_id"] in inv_user},
                                           set(), "unknown_payment", "unknown_payment")
-    got = {r["request_id"]: r["reason"] for r in getattr(jobs, job)(spark, sf001).collect()}
+    got = {r["request_id"]: r["reason"] for r in getattr(jobs, job)(spark, ledger_dir).collect()}
     assert got == want
