@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billing_ledger.functions.text import has_owner
+from billing_ledger.sources.ledger import ensure_checkpoint_dir
 
 
 def owned(df: DataFrame, user_col: str = "user_id") -> DataFrame:
@@ -112,11 +113,15 @@ def _number_hot_keys(df: DataFrame, keys: list[str], order_by: Sequence[Column],
     """Distributed numbering of a few very large keys (see number_rows)."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc() for k in keys] + list(order_by)
+    ensure_checkpoint_dir(df.sparkSession)
+    # Stored once, so the per-task counts and the rows agree on partitions and
+    # indices even if a task is retried or the input order varies.
     ranged = (
         df.repartitionByRange(parts, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+        .checkpoint(eager=True)
     )
     # One row per (hot key, task): bounded by hot keys times tasks.
     stats = ranged.groupBy(*keys, "_part").agg(
@@ -158,12 +163,16 @@ def global_position(df: DataFrame, order_cols: Sequence[str], name: str = "posit
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    # Stored once, so the counts and the rows see the same partitions and
+    # indices even if a task is retried or the input order varies.
     ranged = (
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

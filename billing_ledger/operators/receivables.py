@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billing_ledger.functions.dates import month_of
-from billing_ledger.functions.money import as_money, money, round_half_up, sum_money, zero_money
+from billing_ledger.functions.money import as_money, round_half_up, sum_money, zero_money
 from billing_ledger.operators.common import number_rows, owned
 from billing_ledger.sources.ledger import Ledger
 
@@ -385,27 +385,6 @@ def gst_liability_by_month(ledger: Ledger) -> DataFrame:
     )
 
 
-__all__ = [
-    "OWING",
-    "payment_totals",
-    "invoice_balances",
-    "gst_breakdown",
-    "enrich_status",
-    "invoice_status",
-    "invoice_status_full",
-    "pending_invoices",
-    "overdue_invoices",
-    "portfolio_summary",
-    "client_outstanding",
-    "client_invoice_counts",
-    "client_receivables",
-    "receivables_by_status",
-    "gst_liability_by_month",
-    "status_of",
-    "money",
-]
-
-
 # Days-past-due buckets of the aging report: (label, first day, last day).
 AGING_BUCKETS = [
     ("not_due", None, 0),
