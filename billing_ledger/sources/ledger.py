@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from billing_ledger.sources import schemas
 
@@ -60,12 +61,29 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return reader.parquet(_table_path(path, name))
     if fmt == "csv":
-        return reader.option("header", True).csv(os.path.join(path, f"{name}.csv"))
+        df = reader.option("header", True).option("multiLine", True).csv(os.path.join(path, f"{name}.csv"))
+        return _restore_empty_text(df, name)
     if fmt == "json":
         return reader.json(os.path.join(path, f"{name}.json"))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _restore_empty_text(df: DataFrame, name: str) -> DataFrame:
+    """CSV cannot tell an empty string from a null. Ledger text columns that
+    the schema declares NOT NULL use '' for "absent", so a null read there
+    means ''. Nullable columns and raw request text are left as read."""
+    if name not in schemas.LEDGER_TABLES:
+        return df
+    nullable = schemas.NULLABLE[name]
+    cols = [
+        F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+        if isinstance(f.dataType, StringType) and f.name not in nullable and f.name != "id"
+        else F.col(f.name)
+        for f in schemas.LEDGER_TABLES[name].fields
+    ]
+    return df.select(*cols)
+
+
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> Ledger:
     """Read the seven ledger tables of the snapshot at ``path``."""
     use_utc(spark)
