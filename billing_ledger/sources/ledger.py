@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
     ``path`` is a snapshot folder holding ``<name>.parquet`` (or a folder
     ``<name>``). ``fmt`` may be ``csv`` or ``json`` for exports of the same
-    tables; the schema is the same in every format.
+    tables; the schema is the same in every format. CSV cannot tell an empty
+    string from a null: NOT NULL text columns read back as '', nullable ones
+    (such as a legacy empty owner) as null, which every job treats alike.
     """
     schema = schemas.LEDGER_TABLES.get(name) or schemas.REQUEST_TABLES.get(name)
     if schema is None:
@@ -61,7 +63,14 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return reader.parquet(_table_path(path, name))
     if fmt == "csv":
-        df = reader.option("header", True).option("multiLine", True).csv(os.path.join(path, f"{name}.csv"))
+        df = (
+            reader.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(path, f"{name}.csv"))
+        )
         return _restore_empty_text(df, name)
     if fmt == "json":
         return reader.json(os.path.join(path, f"{name}.json"))

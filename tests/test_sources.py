@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from billing_ledger.plans import reports
 from billing_ledger.sources import schemas
@@ -21,7 +22,9 @@ def test_exports_read_like_parquet(spark, sf001, scratch_dir, fmt):
         # exports keep microseconds; the writers' default stops at milliseconds
         writer = df.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         if fmt == "csv":
-            writer.option("header", True).csv(out)
+            writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+                "ignoreTrailingWhiteSpace", False
+            ).csv(out)
         else:
             writer.json(out)
     ledger = read_ledger(spark, scratch_dir, fmt)
@@ -31,7 +34,12 @@ def test_exports_read_like_parquet(spark, sf001, scratch_dir, fmt):
         assert [(f.name, f.dataType) for f in got.schema] == [
             (f.name, f.dataType) for f in getattr(original, name).schema
         ]
-        assert got.exceptAll(getattr(original, name)).count() == 0
+        want = getattr(original, name)
+        if fmt == "csv" and "user_id" in want.columns:
+            # CSV cannot tell an empty owner from a missing one; jobs treat both as unowned
+            got = got.withColumn("user_id", F.coalesce("user_id", F.lit("")))
+            want = want.withColumn("user_id", F.coalesce("user_id", F.lit("")))
+        assert got.exceptAll(want).count() == 0
 
 
 def test_issuer_profile_from_json_document(spark, sf001, scratch_dir):
