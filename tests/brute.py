@@ -231,3 +231,23 @@ def identity_sign_in(path: str) -> dict[str, tuple]:
             by_sub[sub] = new_id
             out[r["request_id"]] = (None, "created", new_id)
     return out
+
+
+def gst_split(quantity: float, rate, gst_rate: float, supply_type) -> dict:
+    """Tax split with each step rounded by the exact value, halves up."""
+    taxable = r2(quantity * float(rate))
+    tax = r2(float(taxable) * (gst_rate / 100))
+    zero = Decimal("0.00")
+    if supply_type == "inter":
+        c = s = zero
+        g = tax
+    else:
+        c = s = r2(float(tax) / 2)
+        g = zero
+    total = r2(float(taxable) + float(c) + float(s) + float(g))
+    return {"taxable_amount": taxable, "cgst_amount": c, "sgst_amount": s, "igst_amount": g, "total": total}
+
+
+def gst_breakdown(path: str) -> dict[str, dict]:
+    return {i["id"]: gst_split(i["quantity"], i["rate"], i["gst_rate"], i["supply_type"])
+            for i in load(path, "invoices")}

@@ -122,3 +122,27 @@ def test_aging_buckets_match_status_rule(spark, ledger_dir):
     got = {(r["user_id"], r["bucket"]): [r["invoice_count"], r["balance_total"], r["max_days_past_due"]]
            for r in jobs.receivables_aging(spark, ledger_dir).collect()}
     assert got == want
+
+
+def test_gst_breakdown_matches_rule_on_whole_table(spark, ledger_dir):
+    want = brute.gst_breakdown(ledger_dir)
+    cols = ["taxable_amount", "cgst_amount", "sgst_amount", "igst_amount", "total"]
+    got = {r["invoice_id"]: {c: r[c] for c in cols} for r in jobs.gst_breakdown(spark, ledger_dir).collect()}
+    assert got == want
+
+
+def test_status_tax_columns_match_rule(spark, ledger_dir):
+    invoices = {i["id"]: i for i in brute.load(ledger_dir, "invoices")}
+    rows = jobs.invoice_status(spark, ledger_dir).collect()
+    for r in rows:
+        i = invoices[r["invoice_id"]]
+        if i["invoice_kind"] == "monthly_sessions":
+            want = {"taxable_amount": i["amount"], "cgst_amount": 0, "sgst_amount": 0, "igst_amount": 0}
+        else:
+            q = i["quantity"] if i["quantity"] else 1.0
+            rate = i["rate"] if i["rate"] else (i["amount"] if i["amount"] else Decimal("0"))
+            gst = (i["gst_rate"] or 0.0) if i["rate"] else 0.0
+            want = brute.gst_split(q, rate, gst, i["supply_type"])
+            want.pop("total")
+        got = {k: r[k] for k in want}
+        assert got == want, r["invoice_id"]
