@@ -251,3 +251,67 @@ def gst_split(quantity: float, rate, gst_rate: float, supply_type) -> dict:
 def gst_breakdown(path: str) -> dict[str, dict]:
     return {i["id"]: gst_split(i["quantity"], i["rate"], i["gst_rate"], i["supply_type"])
             for i in load(path, "invoices")}
+
+
+def _session_type(raw) -> str:
+    return "supervision" if trim(raw).lower() == "supervision" else "therapy"
+
+
+def _duration(raw):
+    value = number("50" if raw is None or raw == "" else raw)
+    if value is None or value <= 0:
+        return None
+    rounded = math.floor(value + 0.5)
+    return rounded if rounded <= 2147483647 else None
+
+
+def session_logging(path: str) -> dict[str, tuple]:
+    clients = {(c["id"], c["user_id"]): c for c in load(path, "practice_clients")}
+    out = {}
+    for r in firsts(load(path, "session_requests"), {"create"}):
+        client = clients.get((r["client_id"], r["user_id"]))
+        stype = _session_type(r["session_type"])
+        date = real_date(r["session_date"])
+        duration = _duration(r["duration_minutes"])
+        manual = number(r["fee_amount"])
+        if client is None:
+            out[r["request_id"]] = ("unknown_client",)
+            continue
+        if manual is not None and manual > 0:
+            fee = r2(manual)
+        else:
+            fee = client["default_supervision_fee"] if stype == "supervision" else client["default_therapy_fee"]
+        if date is None:
+            out[r["request_id"]] = ("invalid_date",)
+        elif duration is None:
+            out[r["request_id"]] = ("invalid_duration",)
+        elif fee <= 0:
+            out[r["request_id"]] = ("invalid_fee",)
+        else:
+            out[r["request_id"]] = (None, stype, date, duration, fee, trim(r["notes"]))
+    return out
+
+
+def session_correction(path: str) -> dict[str, tuple]:
+    sessions = {(s["id"], s["user_id"]): s for s in load(path, "session_logs")}
+    clients = {(c["id"], c["user_id"]) for c in load(path, "practice_clients")}
+    out = {}
+    for r in firsts(load(path, "session_requests"), {"edit"}):
+        s = sessions.get((r["id"], r["user_id"]))
+        fee = number("0" if r["fee_amount"] is None or r["fee_amount"] == "" else r["fee_amount"])
+        date = real_date(r["session_date"])
+        duration = _duration(r["duration_minutes"])
+        if s is None:
+            out[r["request_id"]] = ("unknown_session",)
+        elif s["invoice_id"] is not None:
+            out[r["request_id"]] = ("invoiced_session",)
+        elif (r["client_id"], r["user_id"]) not in clients:
+            out[r["request_id"]] = ("unknown_client",)
+        elif date is None or duration is None:
+            out[r["request_id"]] = ("invalid_date_or_duration",)
+        elif fee is None or fee <= 0:
+            out[r["request_id"]] = ("invalid_fee",)
+        else:
+            out[r["request_id"]] = (None, r["client_id"], _session_type(r["session_type"]), date, duration,
+                                    r2(fee), trim(r["notes"]))
+    return out

@@ -276,3 +276,27 @@ def test_removals_match_sequential(spark, ledger_dir, job):
                                           set(), "unknown_payment", "unknown_payment")
     got = {r["request_id"]: r["reason"] for r in getattr(jobs, job)(spark, ledger_dir).collect()}
     assert got == want
+
+
+def test_session_logging_matches_sequential(spark, ledger_dir):
+    want = brute.session_logging(ledger_dir)
+    got = {}
+    for r in jobs.session_logging(spark, ledger_dir).collect():
+        if r["reason"] is None:
+            got[r["request_id"]] = (None, r["session_type"], r["session_date"], r["duration_minutes"],
+                                    r["fee_amount"], r["notes"])
+        else:
+            got[r["request_id"]] = (r["reason"],)
+    assert got == want
+
+
+def test_session_correction_matches_sequential(spark, ledger_dir):
+    want = brute.session_correction(ledger_dir)
+    got = {}
+    for r in jobs.session_correction(spark, ledger_dir).collect():
+        if r["reason"] is None:
+            got[r["request_id"]] = (None, r["client_id"], r["session_type"], r["session_date"],
+                                    r["duration_minutes"], r["fee_amount"], r["notes"])
+        else:
+            got[r["request_id"]] = (r["reason"],)
+    assert got == want
