@@ -123,7 +123,9 @@ def _number_hot_keys(df: DataFrame, keys: list[str], order_by: Sequence[Column],
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .checkpoint(eager=True)
     )
-    # One row per (hot key, task): bounded by hot keys times tasks.
+    # One row per (hot key, task) holding rows. Keys are contiguous in the range
+    # order, so there are at most (hot keys + tasks - 1) such rows: a bounded
+    # table that is safe to broadcast.
     stats = ranged.groupBy(*keys, "_part").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
