@@ -130,10 +130,18 @@ def _number_hot_keys(df: DataFrame, keys: list[str], order_by: Sequence[Column],
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = ranged.join(F.broadcast(offsets), [*keys, "_part"], "inner")
+    offsets = (
+        stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
+        .select(*[F.col(k).alias(f"_off_{k}") for k in keys], F.col("_part").alias("_off_part"), "_first", "_offset")
+    )
+    # null-safe, so a null key is numbered like any other
+    cond = [ranged[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys] + [ranged["_part"] == offsets["_off_part"]]
+    out = ranged.join(F.broadcast(offsets), cond, "inner")
     position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return out.withColumn(name, position.cast("int")).drop("_mid", "_part", "_first", "_offset")
+    return out.withColumn(name, position.cast("int")).drop(
+        "_mid", "_part", "_first", "_offset", "_off_part", *[f"_off_{k}" for k in keys]
+    )
 
 
 def top_rows(

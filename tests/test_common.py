@@ -15,6 +15,8 @@ def _rows(n_hot=400, n_cold=60):
     rows = [("hot", rnd.randint(0, 50), f"h{i:04d}") for i in range(n_hot)]
     rows += [(f"k{i % 7}", rnd.randint(0, 50), f"c{i:04d}") for i in range(n_cold)]
     rows += [(None, 3, "null-key-1"), (None, 1, "null-key-2")]
+    # a large key that is null
+    rows += [(None, rnd.randint(0, 50), f"n{i:04d}") for i in range(300)]
     return rows
 
 
