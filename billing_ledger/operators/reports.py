@@ -266,3 +266,21 @@ def active_clients_approx(ledger: Ledger, relative_sd: float = 0.01) -> DataFram
     return owned(ledger.session_logs).groupBy("user_id", month_of(F.col("session_date")).alias("month")).agg(
         F.approx_count_distinct("client_id", rsd=relative_sd).cast("double").alias("active_clients")
     )
+
+
+def collection_lag_by_month(ledger: Ledger) -> DataFrame:
+    """Per tenant and payment month: payments received on the tenant's
+    invoices, their total, and how many days after the invoice's issue date
+    they came (average and longest). Payments dated before the issue date
+    count with a negative lag. Payments are joined to their invoice once
+    (many-to-one) and aggregated with partial aggregation map-side."""
+    inv = owned(ledger.invoices).select(F.col("id").alias("_inv"), "user_id", "issue_date")
+    p = ledger.payments
+    df = p.join(inv, p.invoice_id == inv._inv, "inner")
+    lag = F.datediff(F.col("payment_date"), F.col("issue_date"))
+    return df.groupBy("user_id", month_of(F.col("payment_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        sum_money(F.col("amount")).alias("collected"),
+        F.round(F.avg(lag), 2).alias("avg_days_to_pay"),
+        F.max(lag).alias("max_days_to_pay"),
+    )

@@ -165,3 +165,7 @@ def active_logins(spark: SparkSession, path: str, now: dt.datetime = NOW) -> Dat
 
 def receivables_aging(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
     return receivables.receivables_aging(read_ledger(spark, path), as_of)
+
+
+def collection_lag_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.collection_lag_by_month(read_ledger(spark, path))
