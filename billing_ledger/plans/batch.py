@@ -4,7 +4,9 @@ publish the next snapshot.
 Requests apply in phases, each phase in ``seq`` order: accounts
 (registration, sign-in, logout), clients (create, delete), sessions (create,
 edit, delete), then the invoice desk (billing, voids, share links, payment
-removals and payments). A phase sees everything the earlier phases accepted.
+removals and payments). A phase sees everything the earlier phases accepted;
+billing also respects arrival order against session logging, so a session
+logged after a bill request for its month is left for a later one.
 Between phases the ledger is checkpointed into the cluster's shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
 recovered from the last phase instead of from the original snapshot.
@@ -70,12 +72,17 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     ledger = step(corrections.client_removal(ledger, reqs["client_requests"]), "client_requests", "delete")
     ledger = _cut(ledger, "practice_clients")
 
-    ledger = step(intake.session_logging(ledger, reqs["session_requests"]), "session_requests", "create")
+    logged = intake.session_logging(ledger, reqs["session_requests"])
+    # Sessions logged in this batch can only be billed by later bill requests.
+    arrivals = logged.results.filter(F.col("reason").isNull()).select("session_id", "seq")
+    ledger = step(logged, "session_requests", "create")
     ledger = step(intake.session_correction(ledger, reqs["session_requests"]), "session_requests", "edit")
     ledger = step(intake.session_removal(ledger, reqs["session_requests"]), "session_requests", "delete")
     ledger = _cut(ledger, "session_logs")
 
-    ledger = step(billing.month_end_billing(ledger, reqs["invoice_requests"], profile), "invoice_requests", "bill")
+    ledger = step(
+        billing.month_end_billing(ledger, reqs["invoice_requests"], profile, arrivals), "invoice_requests", "bill"
+    )
     ledger = _cut(ledger, "invoices", "session_logs", "practice_clients")
     ledger = step(corrections.invoice_void(ledger, reqs["invoice_requests"]), "invoice_requests", "void")
     published, shared = corrections.share_link_publish(ledger, reqs["invoice_requests"])

@@ -300,3 +300,29 @@ def test_session_correction_matches_sequential(spark, ledger_dir):
         else:
             got[r["request_id"]] = (r["reason"],)
     assert got == want
+
+
+def test_billing_respects_session_arrival(spark):
+    def session(sid, day):
+        return dict(id=sid, user_id="u1", client_id="c1", session_type="therapy", session_date=dt.date(2024, 4, day),
+                    duration_minutes=50, fee_amount=Decimal("100"), notes="", invoice_id=None, created_at=T0)
+
+    ledger = make_ledger(spark, practice_clients=[_client()],
+                         session_logs=[session("old", 2), session("new1", 9), session("new2", 20)])
+    # new1 was logged by request 5, new2 by request 9, within the same batch
+    arrivals = spark.createDataFrame([("new1", 5), ("new2", 9)], "session_id string, seq long")
+    bills = make_requests(spark, "invoice_requests", [
+        _req(3, action="bill", client_id="c1", billing_month="2024-04", issue_date="2024-05-01", due_date="2024-05-08"),
+        _req(7, action="bill", client_id="c1", billing_month="2024-04", issue_date="2024-05-02", due_date="2024-05-08"),
+        _req(8, action="bill", client_id="c1", billing_month="2024-04", issue_date="2024-05-02", due_date="2024-05-08"),
+    ])
+    applied = billing.month_end_billing(ledger, bills, {"countryOfSupply": "India", "stateName": ""}, arrivals)
+    got = {r["request_id"]: (r["reason"], r["invoice_number"], r["amount"]) for r in applied.results.collect()}
+    assert got == {
+        "r3": (None, "ACME-0007", Decimal("100.00")),
+        "r7": (None, "ACME-0008", Decimal("100.00")),
+        "r8": ("no_unbilled_sessions", None, None),
+    }
+    stamped = {r["id"]: r["invoice_id"] for r in applied.ledger.session_logs.collect()}
+    invoices = {r["request_id"]: r["invoice_id"] for r in applied.results.collect()}
+    assert stamped == {"old": invoices["r3"], "new1": invoices["r7"], "new2": None}
