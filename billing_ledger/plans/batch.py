@@ -83,12 +83,15 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     ledger = step(
         billing.month_end_billing(ledger, reqs["invoice_requests"], profile, arrivals), "invoice_requests", "bill"
     )
-    ledger = _cut(ledger, "invoices", "session_logs", "practice_clients")
+    # Later phases reach sessions only through small joins (stamps of the
+    # billed sessions, voided invoice ids), so the large session table keeps
+    # its single cut above and is not rewritten again.
+    ledger = _cut(ledger, "invoices", "practice_clients")
     ledger = step(corrections.invoice_void(ledger, reqs["invoice_requests"]), "invoice_requests", "void")
     published, shared = corrections.share_link_publish(ledger, reqs["invoice_requests"])
     ledger = step(shared, "invoice_requests", "share")
     ledger = step(corrections.payment_reversal(ledger, reqs["invoice_requests"]), "invoice_requests", "unpay")
-    ledger = _cut(ledger, "invoices", "session_logs", "invoice_share_links", "payments")
+    ledger = _cut(ledger, "invoices", "invoice_share_links", "payments")
     ledger = step(payments.payment_posting(ledger, reqs["invoice_requests"], as_of), "invoice_requests", "pay")
 
     out = outcomes[0]
