@@ -35,8 +35,29 @@ def _apply(spark: SparkSession, path: str) -> tuple[Ledger, dict[str, DataFrame]
     return ledger, reqs
 
 
+# The ledger tables each job changes; the others are not rewritten.
+CHANGES = {
+    "month_end_billing": {"invoices", "session_logs", "practice_clients"},
+    "invoice_void": {"invoices", "session_logs", "invoice_share_links"},
+    "share_link_publish": {"invoice_share_links"},
+    "client_removal": {"practice_clients"},
+    "payment_reversal": {"payments"},
+    "client_onboarding": {"practice_clients"},
+    "session_logging": {"session_logs"},
+    "session_correction": {"session_logs"},
+    "session_removal": {"session_logs"},
+    "payment_posting": {"payments"},
+    "account_registration": {"tenants"},
+    "identity_sign_in": {"tenants", "logins"},
+    "login_cleanup": {"logins"},
+}
+
+
 def _publish(spark: SparkSession, path: str, applied: Applied, root: str, snapshot_id: str, name: str) -> str:
-    return publish(spark, applied.ledger, root, snapshot_id, source_path=path, extra={name: applied.results})
+    return publish(
+        spark, applied.ledger, root, snapshot_id, source_path=path, extra={name: applied.results},
+        changed=CHANGES[name],
+    )
 
 
 # month-end billing -----------------------------------------------------------

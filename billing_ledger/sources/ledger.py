@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -47,6 +48,34 @@ def _table_path(path: str, name: str) -> str:
     return os.path.join(path, name)
 
 
+# A published snapshot's commit marker: its id, when it was committed, and
+# where each of its tables lives (unchanged tables stay where an earlier
+# snapshot wrote them).
+COMMIT_MARKER = "_committed"
+MANIFEST_SCHEMA = "snapshot_id string, committed_at timestamp, tables map<string,string>"
+
+
+def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """Table locations recorded by the snapshot published at ``path``, or None
+    for a plain folder of tables."""
+    marker = os.path.join(path, COMMIT_MARKER)
+    if ":" not in path and not os.path.exists(marker):
+        return None
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(marker).take(1)
+    except AnalysisException:
+        return None
+    if not rows or not rows[0]["tables"]:
+        return None
+    return dict(rows[0]["tables"])
+
+
+def table_locations(spark: SparkSession, path: str) -> dict[str, str]:
+    """Where each ledger table of the snapshot at ``path`` is stored."""
+    manifest = snapshot_manifest(spark, path) or {}
+    return {name: manifest.get(name) or _table_path(path, name) for name in schemas.LEDGER_TABLES}
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one ledger or request table with its fixed schema.
 
@@ -94,9 +123,15 @@ def _restore_empty_text(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> Ledger:
-    """Read the seven ledger tables of the snapshot at ``path``."""
+    """Read the seven ledger tables of the snapshot at ``path``: a folder of
+    tables, or a published snapshot whose manifest names each table's place."""
     use_utc(spark)
-    return Ledger(**{name: read_table(spark, path, name, fmt) for name in schemas.LEDGER_TABLES})
+    if fmt != "parquet":
+        return Ledger(**{name: read_table(spark, path, name, fmt) for name in schemas.LEDGER_TABLES})
+    locations = table_locations(spark, path)
+    return Ledger(
+        **{name: spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(loc) for name, loc in locations.items()}
+    )
 
 
 def read_requests(spark: SparkSession, path: str, name: str) -> DataFrame:

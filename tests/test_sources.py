@@ -61,3 +61,23 @@ def test_uncommitted_snapshot_is_refused(spark, sf001, scratch_dir):
     assert before == after
     with pytest.raises(ValueError):
         publish(spark, read_snapshot(spark, target), scratch_dir, "copy", source_path=target)
+
+
+def test_publish_rewrites_only_changed_tables(spark, sf001, scratch_dir):
+    from billing_ledger.plans import requests as jobs
+    from billing_ledger.sources.ledger import snapshot_manifest
+
+    snap = jobs.publish_payment_posting(spark, sf001, scratch_dir, "paid")
+    manifest = snapshot_manifest(spark, snap)
+    assert manifest["payments"] == os.path.join(snap, "payments")
+    assert manifest["session_logs"] == os.path.abspath(os.path.join(sf001, "session_logs.parquet"))
+    assert not os.path.exists(os.path.join(snap, "session_logs"))
+    ledger = read_snapshot(spark, snap)
+    accepted = jobs.payment_posting(spark, sf001).filter(F.col("reason").isNull()).count()
+    assert ledger.payments.count() == read_ledger(spark, sf001).payments.count() + accepted
+    assert ledger.session_logs.count() == read_ledger(spark, sf001).session_logs.count()
+    # a second snapshot built on the first keeps pointing at the original files
+    again = publish(spark, ledger, scratch_dir, "again", source_path=snap, changed={"tenants"})
+    second = snapshot_manifest(spark, again)
+    assert second["payments"] == manifest["payments"]
+    assert second["session_logs"] == manifest["session_logs"]
