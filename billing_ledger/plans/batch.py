@@ -3,10 +3,11 @@ publish the next snapshot.
 
 Requests apply in phases, each phase in ``seq`` order: accounts
 (registration, sign-in, logout), clients (create, delete), sessions (create,
-edit, delete), then the invoice desk (billing, voids, share links, payment
-removals and payments). A phase sees everything the earlier phases accepted;
-billing also respects arrival order against session logging, so a session
-logged after a bill request for its month is left for a later one.
+edit, delete), billing, then the invoice desk. A phase sees everything the
+earlier phases accepted. Billing also respects arrival order against session
+logging, so a session logged after a bill request for its month is left for
+a later one; the desk applies voids, share links, payment removals and
+payments together, in arrival order per invoice.
 Between phases the ledger is checkpointed into the cluster's shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
 recovered from the last phase instead of from the original snapshot.
@@ -19,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_ledger.operators import accounts, billing, corrections, intake, payments
+from billing_ledger.operators import accounts, billing, corrections, desk, intake
 from billing_ledger.operators.intake import Applied
 from billing_ledger.plans.requests import load_issuer
 from billing_ledger.sources.ledger import Ledger, ensure_checkpoint_dir, read_ledger, read_requests
@@ -87,12 +88,15 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     # billed sessions, voided invoice ids), so the large session table keeps
     # its single cut above and is not rewritten again.
     ledger = _cut(ledger, "invoices", "practice_clients")
-    ledger = step(corrections.invoice_void(ledger, reqs["invoice_requests"]), "invoice_requests", "void")
-    published, shared = corrections.share_link_publish(ledger, reqs["invoice_requests"])
-    ledger = step(shared, "invoice_requests", "share")
-    ledger = step(corrections.payment_reversal(ledger, reqs["invoice_requests"]), "invoice_requests", "unpay")
-    ledger = _cut(ledger, "invoices", "invoice_share_links", "payments")
-    ledger = step(payments.payment_posting(ledger, reqs["invoice_requests"], as_of), "invoice_requests", "pay")
+    # Voids, share links, payment removals and payments interact per invoice,
+    # so they apply together, one invoice at a time in arrival order.
+    desk_applied, _ = desk.invoice_desk(ledger, reqs["invoice_requests"], as_of)
+    outcomes.append(
+        desk_applied.results.select(
+            F.lit("invoice_requests").alias("request_table"), "action", "request_id", "seq", "reason"
+        )
+    )
+    ledger = desk_applied.ledger
 
     out = outcomes[0]
     for o in outcomes[1:]:

@@ -315,3 +315,59 @@ def session_correction(path: str) -> dict[str, tuple]:
             out[r["request_id"]] = (None, r["client_id"], _session_type(r["session_type"]), date, duration,
                                     r2(fee), trim(r["notes"]))
     return out
+
+
+def invoice_desk(path: str, as_of) -> dict[str, tuple]:
+    """Voids, shares, payment removals and payments in one seq order:
+    (reason, balance after for payments)."""
+    status = invoice_status(path, as_of)
+    clients = {c["id"] for c in load(path, "practice_clients")}
+    invoices = load(path, "invoices")
+    owner = {i["id"]: i["user_id"] for i in invoices}
+    alive = {i["id"] for i in invoices if i["client_id"] in clients}
+    balance = {k: v["balance"] for k, v in status.items()}
+    payments = {p["id"]: p for p in load(path, "payments")}
+    count: dict[str, int] = {}
+    for p in payments.values():
+        count[p["invoice_id"]] = count.get(p["invoice_id"], 0) + 1
+    removed: set = set()
+    out = {}
+    for r in firsts(load(path, "invoice_requests"), {"void", "share", "unpay", "pay"}):
+        a = r["action"]
+        if a == "unpay":
+            p = payments.get(r["id"])
+            if p is None or r["id"] in removed or p["invoice_id"] not in owner or owner[p["invoice_id"]] != r["user_id"]:
+                out[r["request_id"]] = ("unknown_payment", None)
+                continue
+            removed.add(r["id"])
+            count[p["invoice_id"]] -= 1
+            if p["invoice_id"] in balance:
+                balance[p["invoice_id"]] += p["amount"]
+            out[r["request_id"]] = (None, None)
+            continue
+        inv = r["id"] if a == "void" else r["invoice_id"]
+        if inv not in alive or owner.get(inv) != r["user_id"]:
+            out[r["request_id"]] = ("unknown_invoice", None)
+            continue
+        if a == "void":
+            if count.get(inv, 0) > 0:
+                out[r["request_id"]] = ("has_payments", None)
+            else:
+                alive.discard(inv)
+                out[r["request_id"]] = (None, None)
+        elif a == "share":
+            out[r["request_id"]] = (None, None)
+        else:
+            value = number(r["amount"])
+            if real_date(r["payment_date"]) is None:
+                reason = "missing_date"
+            elif value is None or value <= 0:
+                reason = "invalid_amount"
+            elif r2(value) > balance[inv]:
+                reason = "exceeds_balance"
+            else:
+                reason = None
+                balance[inv] -= r2(value)
+                count[inv] = count.get(inv, 0) + 1
+            out[r["request_id"]] = (reason, balance[inv])
+    return out
