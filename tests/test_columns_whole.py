@@ -39,3 +39,79 @@ def test_billing_rollup(spark, ledger_dir):
                                                          r["item_name"])
            for r in requests.billing_rollup(spark, ledger_dir).collect()}
     assert got == want
+
+
+def _group(digits: str) -> str:
+    """Indian grouping of a string of digits: last three, then pairs."""
+    if len(digits) <= 3:
+        return digits
+    head, tail = digits[:-3], digits[-3:]
+    pairs = []
+    while len(head) > 2:
+        pairs.insert(0, head[-2:])
+        head = head[:-2]
+    return ",".join([head] + pairs + [tail])
+
+
+def test_format_amounts(spark, ledger_dir):
+    want = {}
+    for p in brute.load(ledger_dir, "payments"):
+        a = p["amount"]
+        whole, frac = f"{abs(a):.2f}".split(".")
+        want[p["id"]] = ("-" if a < 0 else "") + "₹" + _group(whole) + "." + frac
+    got = {r["payment_id"]: r["amount_text"] for r in columns.format_amounts(spark, ledger_dir).collect()}
+    assert got == want
+
+
+def test_format_quantities(spark, ledger_dir):
+    def text(v):
+        d = brute.r2(v)
+        whole, frac = f"{abs(d):.2f}".split(".")
+        frac = frac.rstrip("0")
+        body = _group(whole) + ("." + frac if frac else "")
+        return ("-" if d < 0 else "") + body
+
+    want = {i["id"]: (text(i["quantity"]), text(i["gst_rate"]) + "%") for i in brute.load(ledger_dir, "invoices")}
+    got = {r["invoice_id"]: (r["quantity_text"], r["gst_rate_text"])
+           for r in columns.format_quantities(spark, ledger_dir).collect()}
+    assert got == want
+
+
+ONES = ["", "ONE", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "NINE", "TEN", "ELEVEN", "TWELVE",
+        "THIRTEEN", "FOURTEEN", "FIFTEEN", "SIXTEEN", "SEVENTEEN", "EIGHTEEN", "NINETEEN"]
+TENS = ["", "", "TWENTY", "THIRTY", "FORTY", "FIFTY", "SIXTY", "SEVENTY", "EIGHTY", "NINETY"]
+
+
+def _words(n: int) -> str | None:
+    def below_thousand(x: int) -> list[str]:
+        out = []
+        if x >= 100:
+            out += [ONES[x // 100], "HUNDRED"]
+            x %= 100
+        if x >= 20:
+            out.append(TENS[x // 10])
+            if x % 10:
+                out.append(ONES[x % 10])
+        elif x:
+            out.append(ONES[x])
+        return out
+
+    if n < 0 or n > 19_999_999_999:
+        return None
+    if n == 0:
+        return "ZERO RUPEES ONLY"
+    parts = []
+    for value, unit in ((n // 10_000_000, "CRORE"), (n // 100_000 % 100, "LAKH"), (n // 1000 % 100, "THOUSAND")):
+        if value:
+            parts += below_thousand(value) + [unit]
+    parts += below_thousand(n % 1000)
+    return " ".join(parts) + " RUPEES ONLY"
+
+
+def test_amounts_in_words(spark, ledger_dir):
+    from decimal import ROUND_HALF_UP
+
+    want = {i["id"]: _words(int(i["amount"].quantize(Decimal("1"), rounding=ROUND_HALF_UP)))
+            for i in brute.load(ledger_dir, "invoices")}
+    got = {r["invoice_id"]: r["words"] for r in columns.amounts_in_words(spark, ledger_dir).collect()}
+    assert got == want
