@@ -150,12 +150,14 @@ def _duration(raw: Column) -> tuple[Column, Column]:
     return F.when(ok, rounded.cast("int")), ok
 
 
-def session_logging(ledger: Ledger, requests: DataFrame) -> Applied:
+def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFrame | None = None) -> Applied:
     """Validate new-session requests, resolve fees and append sessions unbilled.
 
     Reasons, first failing: 'unknown_client' (no client with that id and the
     request's user_id), 'invalid_date', 'invalid_duration', 'invalid_fee'
-    (resolved fee not above 0). A fee above 0 in the request wins, rounded;
+    (resolved fee not above 0). ``removed_clients`` (client_id, seq) lists
+    clients deleted by other requests of the same batch: a request arriving
+    after the deletion finds no client. A fee above 0 in the request wins, rounded;
     otherwise the client's default fee for the session's type. Sessions dated
     in already billed months are accepted and stay unbilled.
     """
@@ -167,6 +169,12 @@ def session_logging(ledger: Ledger, requests: DataFrame) -> Applied:
         "default_supervision_fee",
     )
     df = req.join(clients, (req.client_id == clients._cid) & (req.user_id == clients._cuid), "left")
+    client_missing = F.col("_cid").isNull()
+    if removed_clients is not None:
+        gone = removed_clients.select(F.col("client_id").alias("_gone_client"), F.col("seq").alias("_gone_seq"))
+        df = df.join(gone, df.client_id == gone._gone_client, "left")
+        client_missing = client_missing | F.coalesce(F.col("_gone_seq") < F.col("seq"), F.lit(False))
+    df = df.withColumn("_client_missing", client_missing)
     stype = clean_session_type(F.col("session_type"))
     manual = parse_number(F.col("fee_amount"))
     default_fee = F.when(stype == "supervision", F.col("default_supervision_fee")).otherwise(
@@ -190,7 +198,7 @@ def session_logging(ledger: Ledger, requests: DataFrame) -> Applied:
     df = df.withColumn(
         "reason",
         _reason(
-            (F.col("_cid").isNull(), "unknown_client"),
+            (F.col("_client_missing"), "unknown_client"),
             (F.col("_date").isNull(), "invalid_date"),
             (~F.col("_duration_ok"), "invalid_duration"),
             (F.col("_fee").isNull() | (F.col("_fee") <= 0), "invalid_fee"),

@@ -4,10 +4,11 @@ publish the next snapshot.
 Requests apply in phases, each phase in ``seq`` order: accounts
 (registration, sign-in, logout), clients (create, delete), sessions (create,
 edit, delete), billing, then the invoice desk. A phase sees everything the
-earlier phases accepted. Billing also respects arrival order against session
-logging, so a session logged after a bill request for its month is left for
-a later one; the desk applies voids, share links, payment removals and
-payments together, in arrival order per invoice.
+earlier phases accepted. Where phases interact, arrival order still decides:
+a session logged before a client deletion blocks it and one logged after it
+finds no client; a session logged after a bill request for its month is
+left for a later one; and the desk applies voids, share links, payment
+removals and payments together, in arrival order per invoice.
 Between phases the ledger is checkpointed into the cluster's shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
 recovered from the last phase instead of from the original snapshot.
@@ -70,13 +71,26 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     ledger = cleanup.ledger
 
     ledger = step(intake.client_onboarding(ledger, reqs["client_requests"]), "client_requests", "create")
-    ledger = step(corrections.client_removal(ledger, reqs["client_requests"]), "client_requests", "delete")
+    ledger = _cut(ledger, "practice_clients")
+    # Client deletions and session logging are judged in arrival order: a
+    # session logged before a deletion blocks it, one logged after an accepted
+    # deletion finds no client.
+    before_deletions = ledger
+    pending = (
+        intake.session_logging(before_deletions, reqs["session_requests"])
+        .results.filter(F.col("reason").isNull())
+        .select("client_id", "user_id", "seq")
+    )
+    removal = corrections.client_removal(ledger, reqs["client_requests"], pending)
+    removed = removal.results.filter(F.col("reason").isNull()).select("client_id", "seq")
+    ledger = step(removal, "client_requests", "delete")
     ledger = _cut(ledger, "practice_clients")
 
-    logged = intake.session_logging(ledger, reqs["session_requests"])
+    logged = intake.session_logging(before_deletions, reqs["session_requests"], removed)
     # Sessions logged in this batch can only be billed by later bill requests.
     arrivals = logged.results.filter(F.col("reason").isNull()).select("session_id", "seq")
-    ledger = step(logged, "session_requests", "create")
+    outcomes.append(_outcomes(logged, "session_requests", "create"))
+    ledger = ledger.with_tables(session_logs=logged.ledger.session_logs)
     ledger = step(intake.session_correction(ledger, reqs["session_requests"]), "session_requests", "edit")
     ledger = step(intake.session_removal(ledger, reqs["session_requests"]), "session_requests", "delete")
     ledger = _cut(ledger, "session_logs")

@@ -326,3 +326,25 @@ def test_billing_respects_session_arrival(spark):
     stamped = {r["id"]: r["invoice_id"] for r in applied.ledger.session_logs.collect()}
     invoices = {r["request_id"]: r["invoice_id"] for r in applied.results.collect()}
     assert stamped == {"old": invoices["r3"], "new1": invoices["r7"], "new2": None}
+
+
+def test_client_removal_and_session_logging_in_arrival_order(spark):
+    clients = [_client(id="c1", code="A1"), _client(id="c2", code="A2")]
+    ledger = make_ledger(spark, practice_clients=clients)
+    # c1: a session is logged (seq 1) before the delete (seq 2), so the delete is refused
+    # c2: deleted (seq 3) before a session is logged for it (seq 4)
+    sessions = make_requests(spark, "session_requests", [
+        _req(1, action="create", client_id="c1", session_date="2026-04-02"),
+        _req(4, action="create", client_id="c2", session_date="2026-04-02"),
+    ])
+    deletes = make_requests(spark, "client_requests", [
+        _req(2, action="delete", id="c1"), _req(3, action="delete", id="c2"), _req(5, action="delete", id="c2"),
+    ])
+    pending = intake.session_logging(ledger, sessions).results.filter("reason is null").select(
+        "client_id", "user_id", "seq")
+    removal = corrections.client_removal(ledger, deletes, pending)
+    got = {r["request_id"]: r["reason"] for r in removal.results.collect()}
+    assert got == {"r2": "has_dependents", "r3": None, "r5": "unknown_client"}
+    removed = removal.results.filter("reason is null").select("client_id", "seq")
+    logged = {r["request_id"]: r["reason"] for r in intake.session_logging(ledger, sessions, removed).results.collect()}
+    assert logged == {"r1": None, "r4": "unknown_client"}
