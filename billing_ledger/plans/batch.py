@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billing_ledger.operators import accounts, billing, corrections, desk, intake
+from billing_ledger.operators.common import targeted
 from billing_ledger.operators.intake import Applied
 from billing_ledger.plans.requests import load_issuer
 from billing_ledger.sources.ledger import Ledger, ensure_checkpoint_dir, read_ledger, read_requests
@@ -76,8 +77,11 @@ def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.
     # session logged before a deletion blocks it, one logged after an accepted
     # deletion finds no client.
     before_deletions = ledger
+    # Only sessions for clients that a deletion names can block one.
+    deletions = reqs["client_requests"].filter(F.col("action") == "delete")
+    for_deleted = targeted(reqs["session_requests"], deletions, ["client_id"], ["id"])
     pending = (
-        intake.session_logging(before_deletions, reqs["session_requests"])
+        intake.session_logging(before_deletions, for_deleted)
         .results.filter(F.col("reason").isNull())
         .select("client_id", "user_id", "seq")
     )
