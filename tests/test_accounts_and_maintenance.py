@@ -141,3 +141,14 @@ def test_published_changes_add_no_violations(spark, ledger_dir, scratch_dir):
                                       jobs.load_issuer(spark, ledger_dir))
     assert again.results.filter(F.col("reason").isNull()).count() == 0
     assert again.ledger.invoices.count() == after_ledger.invoices.count()
+
+
+def test_published_batch_adds_no_violations(spark, sf001, scratch_dir):
+    from billing_ledger.plans import batch
+
+    before = {tuple(r) for r in maintenance_jobs.constraint_audit(spark, sf001).collect()}
+    snap = batch.publish_request_batch(spark, sf001, scratch_dir, "next")
+    after = {tuple(r) for r in maintenance.constraint_audit(read_snapshot(spark, snap)).collect()}
+    assert after - before == set()
+    outcomes = read_output(spark, snap, "request_outcomes")
+    assert outcomes.select("request_table", "request_id").distinct().count() == outcomes.count()
