@@ -152,3 +152,12 @@ def test_published_batch_adds_no_violations(spark, sf001, scratch_dir):
     assert after - before == set()
     outcomes = read_output(spark, snap, "request_outcomes")
     assert outcomes.select("request_table", "request_id").distinct().count() == outcomes.count()
+
+
+def test_published_migration_leaves_no_row_without_owner(spark, ledger_dir, scratch_dir):
+    snap = maintenance_jobs.publish_ledger_migration(spark, ledger_dir, scratch_dir, "migrated")
+    ledger = read_snapshot(spark, snap)
+    for table in (ledger.practice_clients, ledger.invoices, ledger.session_logs):
+        assert table.filter(F.col("user_id").isNull() | (F.col("user_id") == "")).count() == 0
+    filled = read_output(spark, snap, "ledger_migration")
+    assert filled.count() == maintenance_jobs.ledger_migration(spark, ledger_dir).count()
