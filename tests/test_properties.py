@@ -46,3 +46,26 @@ def test_report_plans_stay_on_the_jvm(spark, sf001, name):
     assert not re.search(r"EvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
     # every window is partitioned by a key
     assert "Exchange SinglePartition" not in plan
+
+
+def test_folds_do_not_depend_on_partitioning(spark, sf001):
+    import datetime as dt
+
+    from billing_ledger.operators import desk
+    from billing_ledger.plans import requests as request_jobs
+    from billing_ledger.sources.ledger import read_requests
+
+    def run():
+        posting = {tuple(r) for r in request_jobs.payment_posting(spark, sf001).collect()}
+        applied, _ = desk.invoice_desk(read_ledger(spark, sf001), read_requests(spark, sf001, "invoice_requests"),
+                                       dt.date(2026, 4, 15))
+        return posting, {tuple(r) for r in applied.results.collect()}
+
+    first = run()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert first == second
