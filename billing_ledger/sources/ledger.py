@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 from dataclasses import dataclass, fields, replace
 
 from pyspark.errors import AnalysisException
@@ -150,24 +152,24 @@ def read_issuer_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job scratch.
+    """The folder for checkpoints and job scratch, which every executor must reach.
 
-    Jobs that must cut lineage or stage intermediate tables write below this
-    folder. It must be a location every executor can reach, so it is read
-    from the session and never invented here.
+    It is the one the session names in spark.checkpoint.dir, or else the one
+    already set on the context. Without either, a session on one machine gets a
+    new temporary folder, and a cluster a folder in its warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            root = tempfile.mkdtemp(prefix="run-")
+        else:
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the configured shared folder."""
+    """Make sure the SparkContext checkpoints into the folder of checkpoint_root."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
