@@ -8,11 +8,11 @@ values never share one, and card numbers keep a right check digit.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billing_ledger.llm.columns import bind
+
 ROUNDS = 8
 
 # Kind -> where it may stand in a text. None starts or ends inside a longer word or number.
@@ -30,11 +30,6 @@ PATTERNS: dict[str, str] = {
 CALENDAR_START, CALENDAR_DAYS = "1800-01-01", (189, 773)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def feistel(value: Column, left: Column, right: Column, key: Column) -> Column:
     """``value`` permuted within 0 to left * right - 1.
 
@@ -51,7 +46,7 @@ def feistel(value: Column, left: Column, right: Column, key: Column) -> Column:
             F.pmod(state["a"] + F.conv(F.substring(mixed, 1, 12), 16, 10).cast("long"), radix).alias("b"),
         )
 
-    start = _let(value, lambda v: F.struct(F.floor(v / right).cast("long").alias("a"), F.pmod(v, right).alias("b")))
+    start = bind(value, lambda v: F.struct(F.floor(v / right).cast("long").alias("a"), F.pmod(v, right).alias("b")))
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, one_round, lambda s: s["a"] * right + s["b"])
 
 
@@ -67,7 +62,7 @@ def permute_digits(digits: Column, key: Column) -> Column:
     """A string of 2 to 18 digits permuted among those of its length."""
     half = F.floor(F.length(digits) / 2).cast("int")
     radixes = F.struct(_power(F.length(digits) - half).alias("left"), _power(half).alias("right"))
-    permuted = _let(radixes, lambda radix: feistel(digits.cast("long"), radix["left"], radix["right"], key))
+    permuted = bind(radixes, lambda radix: feistel(digits.cast("long"), radix["left"], radix["right"], key))
     return F.lpad(permuted.cast("string"), F.length(digits), "0")
 
 
@@ -86,9 +81,9 @@ def luhn_sum(digits: Column) -> Column:
 def _card(found: Column, key: Column) -> Column:
     def renumbered(digits: Column) -> Column:
         payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
-        return F.when(luhn_sum(digits) % 10 == 0, _let(payload, lambda p: F.concat(p, _check_digit(p))))
+        return F.when(luhn_sum(digits) % 10 == 0, bind(payload, lambda p: F.concat(p, _check_digit(p))))
 
-    return _let(_digits(found), lambda digits: _refill(found, renumbered(digits)))
+    return bind(_digits(found), lambda digits: _refill(found, renumbered(digits)))
 
 
 def _check_digit(payload: Column) -> Column:
@@ -103,7 +98,7 @@ def _refill(found: Column, digits: Column) -> Column:
         return F.when(old.rlike(r"\d"), F.substr(new, nth, F.lit(1))).otherwise(old)
 
     places = F.sequence(F.lit(1), F.length(found))
-    return _let(digits, lambda new: F.when(new.isNotNull(), F.array_join(F.transform(places, lambda k: character(k, new)), "")))
+    return bind(digits, lambda new: F.when(new.isNotNull(), F.array_join(F.transform(places, lambda k: character(k, new)), "")))
 
 
 def _phone(found: Column, key: Column) -> Column:
@@ -116,7 +111,7 @@ def _ip(found: Column, key: Column) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
     permuted = feistel(value, F.lit(65536), F.lit(65536), key)
-    octets = _let(permuted, lambda v: F.concat_ws(".", *[F.shiftright(v, s).bitwiseAND(F.lit(255)) for s in (24, 16, 8, 0)]))
+    octets = bind(permuted, lambda v: F.concat_ws(".", *[F.shiftright(v, s).bitwiseAND(F.lit(255)) for s in (24, 16, 8, 0)]))
     return F.when(F.forall(parts, lambda p: p < 256), octets)
 
 
@@ -132,7 +127,7 @@ def _ssn(found: Column, key: Column) -> Column:
         new_area = place + F.when(place >= 665, 2).otherwise(1)
         return F.format_string("%03d-%02d-%04d", new_area, F.pmod(F.floor(value / 9999), F.lit(99)) + 1, F.pmod(value, F.lit(9999)) + 1)
 
-    return F.when(valid, _let(permuted, written))
+    return F.when(valid, bind(permuted, written))
 
 
 def _date(found: Column, key: Column, format: Column | str) -> Column:

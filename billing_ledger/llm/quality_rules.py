@@ -8,23 +8,27 @@ second look at the texts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billing_ledger.llm.columns import bind
+
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[ \t-\r]+"
-
-# Rule name -> SQL over the measurements that is true when a document fails.
-# A rule's bit is its position in this list, so new rules go to the end.
-RULES: dict[str, str] = {
-    "few_words": "n_words < 50",
-    "repeated_windows": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "n_dup_lines >= 3 and 10 * n_dup_lines > 3 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
-    "shouting": "10 * n_exclaimed > 3 * n_words",
+MEASUREMENTS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols", "n_exclaimed")
+
+# Rule name -> whether a document fails it, by its measurements. A rule's bit is
+# its position in this list, so new rules go to the end.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    # a heading repeated below a short text is no fault
+    "duplicate_lines": lambda m: (m["n_dup_lines"] >= 3) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]),
+    "shouting": lambda m: 10 * m["n_exclaimed"] > 3 * m["n_words"],
 }
 
 # Policy version -> the rules that reject a document under it.
@@ -74,6 +78,55 @@ def _covered(positions: Column) -> Column:
     return F.coalesce(F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step), F.lit(0).cast("long"))
 
 
+def _measurements(text: Column) -> Column:
+    trimmed = F.trim(text, F.lit(SPACES))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+
+    def repeats(w: Column) -> Column:
+        return bind(_windows(w), lambda windows: bind(_sorted_if_repeated(windows), lambda ordered: bind(_repeated(ordered), _covered)))
+
+    def of_words(w: Column) -> Column:
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            repeats(w).alias("n_repeat_words"),
+        )
+
+    def of_lines(line: Column) -> Column:
+        return F.struct(
+            F.size(line).cast("long").alias("n_lines"),
+            (F.size(line) - F.size(F.array_distinct(line))).cast("long").alias("n_dup_lines"),
+        )
+
+    by_word, by_line = bind(words, of_words), bind(lines, of_lines)
+    parts = F.struct(by_word.alias("w"), by_line.alias("l"), _count_chars(text, r"[#*$%&|<>]+").alias("s"), _count_chars(text, "!+").alias("e"))
+    return bind(
+        parts,
+        lambda p: F.struct(
+            *[p["w"][c].alias(c) for c in ("n_words", "word_chars", "n_repeat_words")],
+            *[p["l"][c].alias(c) for c in ("n_lines", "n_dup_lines")],
+            p["s"].alias("n_symbols"),
+            p["e"].alias("n_exclaimed"),
+        ),
+    )
+
+
+def quality(text: Column) -> Column:
+    """A struct of a text's measurements and ``failed_rules``, in a single expression.
+
+    A filter on it may be moved below other columns without measuring twice.
+    """
+
+    def judged(m: Column) -> Column:
+        failed = F.lit(0).cast("long")
+        for k, fails in enumerate(RULES.values()):
+            failed = failed.bitwiseOR(F.when(fails(m), F.lit(1 << k)).otherwise(F.lit(0)))
+        return F.struct(*[m[c].alias(c) for c in MEASUREMENTS], failed.alias("failed_rules"))
+
+    return bind(_measurements(F.coalesce(text, F.lit(""))), judged)
+
+
 def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``into``: the measurements and ``failed_rules``.
 
@@ -81,39 +134,10 @@ def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") ->
     judged one by one, so repeated rows stay and agree. A column already named
     ``into`` is replaced; all other columns pass through untouched.
     """
-    own = docs.drop(into)
-    rows = own.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    trimmed = F.trim(F.col("text"), F.lit(SPACES))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    counted = (
-        rows.withColumn("words", words)
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("lines", lines)
-        .withColumn("windows", _windows(F.col("words")))
-        .withColumn("ordered", _sorted_if_repeated(F.col("windows")))
-        .withColumn("repeats", _repeated(F.col("ordered")))
-    ).select(
-        "row",
-        "n_words",
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        _count_chars("text", r"[#*$%&|<>]+").alias("n_symbols"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _covered(F.col("repeats")).alias("n_repeat_words"),
-        _count_chars("text", "!+").alias("n_exclaimed"),
-    )
-    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    measures = [c for c in counted.columns if c != "row"]
-    return counted.withColumn("failed_rules", failed.cast("long")).select(
-        *[F.col("row")[c].alias(c) for c in own.columns], F.struct(*measures, "failed_rules").alias(into)
-    )
+    return docs.withColumn(into, quality(docs[text]))
 
 
-def _count_chars(text: str, pattern: str) -> Column:
+def _count_chars(text: Column, pattern: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
 
