@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_ledger.llm import byte_bpe, chat_snapshots, decontamination, license_scan, pseudonyms, quality_rules, simhash
+from billing_ledger.llm import byte_bpe, chat_snapshots, context_mixing, decontamination, language_id, license_scan, pseudonyms, quality_rules, simhash
 
 QUALITY_POLICY = 2
 PSEUDONYM_KEY = "spark.text.pseudonymKey"
@@ -84,3 +84,20 @@ def pseudonymous_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced, and how many were."""
     docs = table(spark, path, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, pseudonym_key(spark), count="n_replaced")
+
+
+def document_likelihood(spark: SparkSession, path: str) -> DataFrame:
+    """How likely every document is by a model of six sevenths of them, and by word counts."""
+    docs = table(spark, path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = context_mixing.score_texts(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_language(spark: SparkSession, path: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = table(spark, path, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identifier(docs, model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
