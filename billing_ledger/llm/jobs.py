@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_ledger.llm import byte_bpe, chat_snapshots, context_mixing, decontamination, language_id, license_scan, pseudonyms, quality_rules, simhash
+from billing_ledger.llm import byte_bpe, chat_snapshots, context_mixing, decontamination, language_id, license_scan, pseudonyms, quality_rules, repeated_spans, simhash
 
 QUALITY_POLICY = 2
 PSEUDONYM_KEY = "spark.text.pseudonymKey"
@@ -101,3 +101,9 @@ def document_language(spark: SparkSession, path: str) -> DataFrame:
     model = language_id.train(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identifier(docs, model)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    found = repeated_spans.without_repeats(table(spark, path, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
