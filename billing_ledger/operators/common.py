@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billing_ledger.functions.text import has_owner
-from billing_ledger.sources.ledger import ensure_checkpoint_dir
 
 
 def owned(df: DataFrame, user_col: str = "user_id") -> DataFrame:
@@ -58,90 +57,36 @@ def distinct_seq(requests: DataFrame, action: str | Sequence[str]) -> DataFrame:
     return requests.filter(F.col("action").isin(actions)).dropDuplicates(["seq"])
 
 
-# A key is "hot" when it holds more than both of these; there can then be at
-# most MAX_HOT_KEYS hot keys, so their list is small enough to broadcast.
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(sizes: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> list[tuple]:
-    """Keys holding more than ``hot_key_rows`` rows and more than 1/MAX_HOT_KEYS
-    of all rows of ``sizes``. There are at most MAX_HOT_KEYS of them, so the
-    list is collected; counting is partially aggregated map-side."""
-    counts = sizes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    hot = counts.crossJoin(F.broadcast(total)).filter(
-        (F.col("_rows") > F.lit(hot_key_rows)) & (F.col("_rows") * F.lit(MAX_HOT_KEYS) > F.col("_total"))
-    )
-    return [tuple(r) for r in hot.select(*keys).collect()]
-
-
 def number_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
+    day: str,
     name: str = "position",
-    hot_key_rows: int = HOT_KEY_ROWS,
-    sizes: DataFrame | None = None,
+    newest_first: bool = False,
 ) -> DataFrame:
     """Number rows from 1 within each partition key in the given order.
 
-    Keys of ordinary size use a window partitioned by the key. A key holding
-    more than ``hot_key_rows`` rows (and more than 1/MAX_HOT_KEYS of all rows)
-    would put all its rows into one task, so its rows are range-partitioned
-    over many tasks instead, numbered within each task, and shifted by the
-    number of the key's rows in earlier tasks. ``sizes`` is a cheap table
-    whose per-key row counts bound the groups of ``df`` (for example the key
-    column of the base table ``df`` was filtered from); it defaults to ``df``.
-    The order columns must identify rows uniquely within a key.
+    ``day`` is the date or timestamp column that ``order_by`` starts with. Rows
+    are numbered within a key's day, and each day starts where the key's earlier
+    ones end, so a key of any size is spread over as many groups as it has
+    days. Without keys all rows are numbered together. The order columns must
+    identify rows uniquely within a key.
     """
     keys = list(partition_by)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    found = hot_keys(sizes if sizes is not None else df, keys, hot_key_rows)
-    if not found:
-        return df.withColumn(name, F.row_number().over(w))
-    schema = df.select(*keys).schema
-    # At most MAX_HOT_KEYS rows, so bounded by construction.
-    hot = F.broadcast(df.sparkSession.createDataFrame(found, schema))
-    cold = df.join(hot, [df[k].eqNullSafe(hot[k]) for k in keys], "left_anti")
-    hot_rows = df.join(hot, [df[k].eqNullSafe(hot[k]) for k in keys], "left_semi")
-    cold_numbered = cold.withColumn(name, F.row_number().over(w))
-    return cold_numbered.unionByName(_number_hot_keys(hot_rows, keys, order_by, name))
-
-
-def _number_hot_keys(df: DataFrame, keys: list[str], order_by: Sequence[Column], name: str) -> DataFrame:
-    """Distributed numbering of a few very large keys (see number_rows)."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc() for k in keys] + list(order_by)
-    ensure_checkpoint_dir(df.sparkSession)
-    # Stored once, so the per-task counts and the rows agree on partitions and
-    # indices even if a task is retried or the input order varies.
-    ranged = (
-        df.repartitionByRange(parts, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .checkpoint(eager=True)
-    )
-    # One row per (hot key, task) holding rows. Keys are contiguous in the range
-    # order, so there are at most (hot keys + tasks - 1) such rows: a bounded
-    # table that is safe to broadcast.
-    stats = ranged.groupBy(*keys, "_part").agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
-        .select(*[F.col(k).alias(f"_off_{k}") for k in keys], F.col("_part").alias("_off_part"), "_first", "_offset")
-    )
-    # null-safe, so a null key is numbered like any other
-    cond = [ranged[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys] + [ranged["_part"] == offsets["_off_part"]]
-    out = ranged.join(F.broadcast(offsets), cond, "inner")
-    position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return out.withColumn(name, position.cast("int")).drop(
-        "_mid", "_part", "_first", "_offset", "_off_part", *[f"_off_{k}" for k in keys]
+    rows = df.withColumn("_day", F.to_date(day))
+    within = Window.partitionBy(*keys, "_day").orderBy(*order_by)
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_day").desc() if newest_first else F.col("_day").asc())
+    starts = (
+        rows.groupBy(*keys, "_day")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_start", F.coalesce(F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("_start", *[F.col(c).alias(f"_of_{c}") for c in (*keys, "_day")])
     )
+    numbered = rows.withColumn("_nth", F.row_number().over(within))
+    # null-safe, so a null key or day is numbered like any other
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*keys, "_day")]
+    return numbered.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_nth")).cast("int").alias(name))
 
 
 def top_rows(
@@ -159,40 +104,3 @@ def top_rows(
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
-
-
-def global_position(df: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in ascending ``order_cols`` without a
-    single-partition window.
-
-    Rows are range-partitioned and sorted on the order columns. Each row's
-    index within its partition comes from ``monotonically_increasing_id``
-    (partition id in the upper bits, row index in the lower 33). A per-partition
-    count, at most one row per partition, gives each partition's offset and is
-    broadcast back. The order columns must identify rows uniquely.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    # Stored once, so the counts and the rows see the same partitions and
-    # indices even if a task is retried or the input order varies.
-    ranged = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    out = ranged.join(F.broadcast(offsets), "_part", "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
-        "_mid", "_part", "_local", "_offset"
-    )

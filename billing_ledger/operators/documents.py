@@ -83,8 +83,8 @@ def invoice_lines(ledger: Ledger) -> DataFrame:
         sessions,
         ["invoice_id"],
         [F.col("session_date").asc(), F.col("created_at").asc(), F.col("id").asc()],
-        "line_no",
-        sizes=ledger.session_logs.select("invoice_id"),
+        day="session_date",
+        name="line_no",
     ).select(
         "invoice_id",
         "line_no",
@@ -111,16 +111,10 @@ def invoice_lines(ledger: Ledger) -> DataFrame:
 
 def _payment_arrays(ledger: Ledger) -> DataFrame:
     """Per invoice, its payments newest first (date, then creation, then id)."""
-    p = number_rows(
-        ledger.payments,
-        ["invoice_id"],
-        [F.col("payment_date").desc(), F.col("created_at").desc(), F.col("id").asc()],
-        "_pos",
-        sizes=ledger.payments.select("invoice_id"),
-    )
-    return p.groupBy(F.col("invoice_id").alias("_pay_invoice")).agg(
+    newest_first = [(-F.unix_date("payment_date")).alias("_date"), (-F.unix_micros("created_at")).alias("_created"), F.col("id")]
+    return ledger.payments.groupBy(F.col("invoice_id").alias("_pay_invoice")).agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct("_pos", "payment_date", "method", "amount"))),
+            F.sort_array(F.collect_list(F.struct(*newest_first, "payment_date", "method", "amount"))),
             lambda x: F.struct(
                 x["payment_date"].alias("payment_date"), x["method"].alias("method"), x["amount"].alias("amount")
             ),

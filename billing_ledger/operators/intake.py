@@ -263,6 +263,7 @@ def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
             "_duration": duration,
             "_duration_ok": duration_ok,
             "_fee_value": fee_value,
+            "_fee": round_half_up(fee_value),
         }
     )
     df = df.withColumn(
@@ -272,7 +273,8 @@ def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
             (F.col("_sinv").isNotNull(), "invoiced_session"),
             (F.col("_cid").isNull(), "unknown_client"),
             (F.col("_date").isNull() | ~F.col("_duration_ok"), "invalid_date_or_duration"),
-            (F.col("_fee_value").isNull() | (F.col("_fee_value") <= 0), "invalid_fee"),
+            # a fee too large for the ledger's money has no rounded value
+            (F.col("_fee").isNull() | (F.col("_fee_value") <= 0), "invalid_fee"),
         ),
     )
     ok = F.col("reason").isNull()
@@ -285,7 +287,7 @@ def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
         F.when(ok, clean_session_type(F.col("session_type"))).alias("session_type"),
         F.when(ok, F.col("_date")).alias("session_date"),
         F.when(ok, F.col("_duration")).alias("duration_minutes"),
-        F.when(ok, round_half_up(F.col("_fee_value"))).alias("fee_amount"),
+        F.when(ok, F.col("_fee")).alias("fee_amount"),
         F.when(ok, clean_text(F.col("notes"))).alias("notes"),
     )
     last_edit = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billing_ledger.functions.dates import display_date, month_label
 from billing_ledger.functions.numbers import format_rupees
-from billing_ledger.operators.common import global_position, number_rows, owned, top_rows
+from billing_ledger.operators.common import number_rows, owned, top_rows
 from billing_ledger.operators.receivables import (
     client_receivables,
     enrich_status,
@@ -134,7 +134,8 @@ def payment_history(ledger: Ledger) -> DataFrame:
         df,
         ["invoice_id"],
         [F.col("payment_date").desc(), F.col("created_at").desc(), F.col("id").asc()],
-        sizes=ledger.payments.select("invoice_id"),
+        day="payment_date",
+        newest_first=True,
     )
     return df.select(
         F.col("id").alias("payment_id"),
@@ -192,7 +193,7 @@ def client_directory(ledger: Ledger) -> DataFrame:
     )
     df = c.join(stats, (c.id == stats._cid) & (c.user_id == stats._uid), "left")
     df = number_rows(
-        df, ["user_id"], [F.col("created_at").desc(), F.col("id").asc()], sizes=ledger.practice_clients.select("user_id")
+        df, ["user_id"], [F.col("created_at").desc(), F.col("id").asc()], day="created_at", newest_first=True
     )
     return df.select(
         "user_id",
@@ -215,7 +216,7 @@ def invoice_register(ledger: Ledger, as_of: dt.date) -> DataFrame:
     links = ledger.invoice_share_links.select(F.col("invoice_id").alias("_link_invoice"), "token")
     df = status.join(links, status.invoice_id == links._link_invoice, "left")
     df = number_rows(
-        df, ["user_id"], [F.col("created_at").desc(), F.col("invoice_id").asc()], sizes=ledger.invoices.select("user_id")
+        df, ["user_id"], [F.col("created_at").desc(), F.col("invoice_id").asc()], day="created_at", newest_first=True
     )
     return df.select(
         "user_id",
@@ -238,7 +239,7 @@ def overdue_notices(ledger: Ledger, as_of: dt.date) -> DataFrame:
     """Reminder list of past-due unpaid or part-paid invoices per tenant."""
     df = pending_invoices(ledger, as_of).drop("position").filter(F.col("due_date") < F.lit(as_of))
     df = number_rows(
-        df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()], sizes=ledger.invoices.select("user_id")
+        df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()], day="due_date"
     )
     return df.select(
         "user_id",
@@ -294,12 +295,12 @@ def client_dependents(ledger: Ledger) -> DataFrame:
 def tenant_directory(ledger: Ledger) -> DataFrame:
     """All tenant accounts oldest first, their count, and the earliest marked.
 
-    The count is a one-row aggregate broadcast to every row; the numbering is
-    a distributed global sort, never a single-partition window.
+    The count is a one-row aggregate broadcast to every row; accounts are
+    numbered within their day, so no task sorts all of them.
     """
     t = ledger.tenants
     count = t.agg(F.count(F.lit(1)).alias("tenant_count"))
-    df = global_position(t, ["created_at", "id"])
+    df = number_rows(t, [], [F.col("created_at").asc(), F.col("id").asc()], day="created_at")
     df = df.crossJoin(F.broadcast(count))
     return df.select(
         F.col("id").alias("user_id"),

@@ -235,7 +235,7 @@ def pending_invoices(ledger: Ledger, as_of: dt.date) -> DataFrame:
     owing = invoice_balances(ledger).filter(F.col("balance") > OWING)
     df = enrich_status(owing, as_of)
     df = number_rows(
-        df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()], sizes=ledger.invoices.select("user_id")
+        df, ["user_id"], [F.col("due_date").asc(), F.col("invoice_id").asc()], day="due_date"
     )
     return df.select(
         "user_id",

@@ -257,14 +257,14 @@ def monthly_invoice_reconciliation(ledger: Ledger) -> DataFrame:
     return df.withColumn("amount_gap", as_money(F.col("amount") - F.col("session_fee_total")))
 
 
-def active_clients_approx(ledger: Ledger, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct clients per tenant and session month (HyperLogLog++).
+def active_clients_approx(ledger: Ledger, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct clients per tenant and session month (HyperLogLog).
 
     Each task keeps a fixed-size sketch per group, so the shuffle carries
     sketches rather than client ids.
     """
     return owned(ledger.session_logs).groupBy("user_id", month_of(F.col("session_date")).alias("month")).agg(
-        F.approx_count_distinct("client_id", rsd=relative_sd).cast("double").alias("active_clients")
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_buckets)).cast("double").alias("active_clients")
     )
 
 

@@ -1,4 +1,4 @@
-"""Shared operators: numbering with hot keys, first arrivals, global positions."""
+"""Shared operators: numbering and first arrivals."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from billing_ledger.operators.common import first_arrivals, global_position, number_rows
+from billing_ledger.operators.common import first_arrivals, number_rows
 
 
 def _rows(n_hot=400, n_cold=60):
@@ -20,22 +20,15 @@ def _rows(n_hot=400, n_cold=60):
     return rows
 
 
-def test_hot_key_numbering_equals_window(spark):
-    df = spark.createDataFrame(_rows(), "k string, d int, id string").repartition(5)
-    order = [F.col("d").desc(), F.col("id").asc()]
-    want = {(r["id"], r["p"]) for r in df.withColumn(
-        "p", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
-    # a low threshold sends the big key down the distributed path
-    got = {(r["id"], r["position"]) for r in number_rows(df, ["k"], order, hot_key_rows=100).collect()}
-    assert got == want
-    got_plain = {(r["id"], r["position"]) for r in number_rows(df, ["k"], order).collect()}
-    assert got_plain == want
-
-
-def test_global_position(spark):
-    df = spark.createDataFrame([(i % 13, f"id{i:03d}") for i in range(200)], "a int, id string").repartition(7)
-    got = sorted((r["a"], r["id"], r["position"]) for r in global_position(df, ["a", "id"]).collect())
-    assert [p for _, _, p in got] == list(range(1, 201))
+def test_numbering_with_a_dominant_key_equals_a_window(spark):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), "d")
+    df = spark.createDataFrame(_rows(), "k string, d int, id string").withColumn("day", F.when(F.col("d") != 7, day)).repartition(5)
+    for newest_first in (True, False):
+        order = [F.col("day").desc() if newest_first else F.col("day").asc(), F.col("id").asc()]
+        for keys in (["k"], []):
+            expected = df.withColumn("p", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            got = number_rows(df, keys, order, day="day", newest_first=newest_first)
+            assert {(r["id"], r["position"]) for r in got.collect()} == {(r["id"], r["p"]) for r in expected.collect()}
 
 
 def test_first_arrivals_keeps_lowest_seq(spark):
