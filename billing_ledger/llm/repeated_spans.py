@@ -180,6 +180,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+def _digest(piece: str) -> Column:
+    """Sixteen bytes that tell pieces apart, to join on instead of their text."""
+    return F.unhex(F.substring(F.sha2(piece, 256), 1, 32))
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes), one row per input row.
 
@@ -197,8 +202,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # copies of a piece are one piece of their smallest document, however many there are
     distinct = pieces.groupBy("place", "piece").agg(F.min("order").alias("order")).select("place", "piece", "order")
     owners = distinct.repartition("place").sortWithinPartitions("place").mapInArrow(_first_owners, "piece binary, low int, high int, owner long")
-    owners = owners.select(F.sha2("piece", 256).alias("digest"), "low", "high", "owner")
-    digests = pieces.select("order", "text_hash", "begin", F.sha2("piece", 256).alias("digest"))
+    owners = owners.select(_digest("piece").alias("digest"), "low", "high", "owner")
+    digests = pieces.select("order", "text_hash", "begin", _digest("piece").alias("digest"))
     repeated = digests.join(owners, (digests["digest"] == owners["digest"]) & (digests["order"] > owners["owner"]))
     span = F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high")).alias("high"))
     spans = repeated.groupBy("order", "text_hash").agg(F.collect_set(span).alias("spans"))
