@@ -348,3 +348,25 @@ def test_client_removal_and_session_logging_in_arrival_order(spark):
     removed = removal.results.filter("reason is null").select("client_id", "seq")
     logged = {r["request_id"]: r["reason"] for r in intake.session_logging(ledger, sessions, removed).results.collect()}
     assert logged == {"r1": None, "r4": "unknown_client"}
+
+
+def test_billing_run_again_leaves_a_late_session_alone(spark):
+    """A made-up client is billed, logs one more session for the month, and the same request arrives again."""
+    month = dt.date(2026, 3, 5)
+
+    def session(name):
+        return {"id": name, "user_id": "u", "client_id": "c", "session_type": "therapy", "session_date": month,
+                "duration_minutes": 50, "fee_amount": Decimal("100.00"), "notes": "", "created_at": dt.datetime(2026, 3, 5)}
+
+    client = {"id": "c", "user_id": "u", "name": "n", "code": "C", "state": "Kerala", "next_invoice_sequence": 1}
+    request = {"request_id": "r", "seq": 1, "received_at": dt.datetime(2026, 4, 1), "action": "bill", "user_id": "u", "client_id": "c",
+               "billing_month": "2026-03", "issue_date": "2026-04-01", "due_date": "2026-04-10"}
+    requests = make_requests(spark, "invoice_requests", [request])
+    profile = {"countryOfSupply": "India", "stateName": "Kerala"}
+    first = billing.month_end_billing(make_ledger(spark, practice_clients=[client], session_logs=[session("s1")]), requests, profile).ledger
+    late = make_ledger(spark, session_logs=[session("s2")]).session_logs
+    again = billing.month_end_billing(first.with_tables(session_logs=first.session_logs.union(late)), requests, profile).ledger
+    stamps = {row["id"]: row["invoice_id"] for row in again.session_logs.collect()}
+    assert stamps["s1"] is not None and stamps["s2"] is None
+    assert [row["amount"] for row in again.invoices.collect()] == [Decimal("100.00")]
+    assert [row["next_invoice_sequence"] for row in again.practice_clients.collect()] == [2]
