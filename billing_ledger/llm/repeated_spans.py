@@ -2,31 +2,34 @@
 
 Every fifty-byte string is filed under the smallest hash of the short strings in
 it, so equal ones meet in the same place wherever they stand. Runs of them are cut
-out as pieces, copies of a piece are reduced to one, and the pieces of a place form
-a small text. There the sorted suffixes are grouped by common prefixes of length
-one, two, three and so on: the suffixes that begin with c and then w are those that
-c precedes among the suffixes that begin with w. Fifty such steps leave the groups
-of equal fifty-byte strings, and the smallest document of each group keeps its copy.
+out as pieces, copies of a piece are reduced to one, and the different pieces of a
+place form a small text. There the sorted suffixes are grouped by common prefixes of
+length one, two, three and so on: the suffixes that begin with c and then w are those
+that c precedes among the suffixes that begin with w. Only neighbours that are still
+equal are extended. Fifty such steps leave the groups of equal fifty-byte strings, and
+the smallest document of each group keeps its copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from billing_ledger.llm.arrays import gather_runs
-from billing_ledger.sources.ledger import ensure_checkpoint_dir
 
 SPAN = 50
 GRAM = 16
 FILTER_BITS = 27
-SUFFIXES_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 32_000_000
+SUFFIXES_AT_ONCE = 1_000_000
 
 _CUT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
 
@@ -46,64 +49,139 @@ def places(text: bytes) -> np.ndarray:
     return least
 
 
-def _runs(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the runs of equal places."""
+def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, first and last string (exclusive) of each run of strings filed together."""
+    place = places(text)
+    if not len(place):
+        return place, np.zeros(0, np.int64), np.zeros(0, np.int64)
     cuts = np.flatnonzero(place[1:] != place[:-1]) + 1
-    return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(place)]])
+    begin = np.concatenate([[0], cuts])
+    # the smallest of many hashes is small; another product spreads the places evenly
+    return place[begin] * np.uint64(0x9FB21C651E98DF25), begin, np.append(cuts, len(place))
 
 
-@arrow_udf(ArrayType(LongType()))
-def _places_of(texts: pa.Array) -> pa.Array:
-    found = [np.unique(places(t.as_py() or b"")).view(np.int64) for t in texts]
-    return pa.array(found, pa.list_(pa.int64()))
-
-
-def _piece_finder(wanted):
-    """A column function from text to the pieces filed where several texts meet.
-    ``wanted`` is a broadcast filter of those places."""
-
-    @arrow_udf("array<struct<place:bigint,begin:int,piece:binary>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        bits, rows = wanted.value, []
-        for one in texts:
-            text = one.as_py() or b""
-            place = places(text)
-            row = []
-            if len(place):
-                begin, end = _runs(place)
-                slot = (place[begin] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                met = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                signed = place.view(np.int64)
-                row = [{"place": int(signed[b]), "begin": b, "piece": text[b : e + SPAN - 1]} for b, e in zip(begin[met].tolist(), end[met].tolist(), strict=True)]
-            rows.append(row)
-        return pa.array(rows, pa.list_(pa.struct([("place", pa.int64()), ("begin", pa.int32()), ("piece", pa.binary())])))
-
-    return pieces
-
-
-def _shared_places(docs: DataFrame) -> np.ndarray:
-    """A filter of the places that strings of several documents share: 2 to the
+def _portions(batches: Iterator[pa.RecordBatch], most: int = TEXT_AT_ONCE) -> Iterator[list[tuple]]:
+    """The rows of a partition, in lists of about ``most`` bytes of text (their last column)."""
+    held, size = [], 0
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            held.append(row)
+            size += len(row[-1])
+            if size > most:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _place_lists(bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The places of many texts as one list for each bucket of places: those
+    of one text, and those that several of them share already."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            found = np.sort(np.concatenate([np.unique(_runs(text)[0]) for (text,) in rows]))
+            new = np.concatenate([[True], found[1:] != found[:-1]])[: len(found)]
+            begin = np.flatnonzero(new)
+            many = np.diff(np.append(begin, len(found))) > 1
+            found = found[begin]
+            bucket = (found >> np.uint64(64 - bucket_bits)).astype(np.int64)
+            rest = (found << np.uint64(bucket_bits) >> np.uint64(32)).astype(np.uint32)
+            edges = np.concatenate([[0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)]]) if len(bucket) else np.zeros(1, int)
+            parts = [slice(a, b) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(bucket[edges[:-1]] if parts else [], pa.int64()),
+                    pa.array([rest[p][~many[p]].tobytes() for p in parts], pa.binary()),
+                    pa.array([rest[p][many[p]].tobytes() for p in parts], pa.binary()),
+                ],
+                ["bucket", "single", "shared"],
+            )
+
+    return lists
+
+
+def _shared_places(texts: DataFrame) -> np.ndarray:
+    """A filter of the places that strings of several texts share: 2 to the
     FILTER_BITS bits for any corpus. A fuller filter lets more pieces through, which costs time only."""
-    found = docs.select("order", F.explode(_places_of("text")).alias("place"))
-    slot = F.shiftrightunsigned("place", 64 - FILTER_BITS) + 1
-    met = found.groupBy("place").agg(F.min("order").alias("first"), F.max("order").alias("last")).filter("first < last")
-    bitmaps = met.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    for row in bitmaps.toLocalIterator():
-        begin = (row.bucket - 1) * len(row.bits)
-        bits[begin : begin + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
-    return bits
-
-
-def _sorted_suffixes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``starts`` in the order of the fifty bytes from each on; ``text`` has zeros to spare."""
-    words = []
-    for k in range(0, SPAN + 6, 8):
-        word = np.zeros(len(starts), dtype=np.uint64)
-        for b in range(8):
-            word = word << np.uint64(8) | (text[starts + k + b] if k + b < SPAN else np.uint64(0))
-        words.append(word)
-    return starts[np.lexsort(words[::-1])]
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = min(20, max(4, (size // TEXT_AT_ONCE).bit_length()))
+    slots = 1 << (FILTER_BITS - bucket_bits)
+
+    def filter_part(key: tuple, lists: pa.Table) -> pa.Table:
+        single = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in lists["single"].to_pylist()]))
+        shared = [np.frombuffer(x, np.uint32) for x in lists["shared"].to_pylist()]
+        met = np.concatenate([single[1:][single[1:] == single[:-1]], *shared])
+        bits = np.zeros(slots, dtype=bool)
+        bits[met >> np.uint32(32 - FILTER_BITS + bucket_bits)] = True
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    lists = texts.select("text").mapInArrow(_place_lists(bucket_bits), "bucket long, single binary, shared binary")
+    bits = np.zeros((1 << bucket_bits, slots // 8), dtype=np.uint8)
+    for row in lists.groupBy("bucket").applyInArrow(filter_part, "bucket long, bits binary").collect():
+        bits[row.bucket] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def _shared_runs(text: bytes, bits: np.ndarray) -> tuple[np.ndarray, list[int], list[bytes]]:
+    """Place, start and bytes of the pieces of a text that are filed where several texts meet."""
+    place, begin, end = _runs(text)
+    slot = (place >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    met = np.flatnonzero(bits[slot >> 3] << (slot & 7).astype(np.uint8) & 128)
+    starts = begin[met].tolist()
+    return place[met].view(np.int64), starts, [text[b : e + SPAN - 1] for b, e in zip(starts, end[met].tolist(), strict=True)]
+
+
+def _occurrences(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Where each piece stands: order, text_hash, begin and the piece's digest."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches, TEXT_AT_ONCE // 8):
+            count, begins, digests = [], [], []
+            for _, _, text in rows:
+                _, starts, pieces = _shared_runs(text, wanted.value)
+                count.append(len(starts))
+                begins += starts
+                digests += map(xxhash.xxh3_128_digest, pieces)
+            order, text_hash = (np.repeat(np.array([r[k] for r in rows], dtype=np.int64), count) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(order), pa.array(text_hash), pa.array(begins, pa.int32()), pa.array(digests, pa.binary())], ["order", "text_hash", "begin", "digest"])
+
+    return found
+
+
+def _different_pieces(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each piece once for many texts, with the smallest and the largest document that has it."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            seen: dict[bytes, list[int]] = {}
+            for order, text in rows:
+                place, _, pieces = _shared_runs(text, wanted.value)
+                for p, piece in zip(place.tolist(), pieces, strict=True):
+                    if known := seen.get(piece):
+                        known[1], known[2] = min(known[1], order), max(known[2], order)
+                    else:
+                        seen[piece] = [p, order, order]
+            known = np.array(list(seen.values()), dtype=np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(known[:, 0]), pa.array(list(seen), pa.binary()), pa.array(known[:, 1]), pa.array(known[:, 2])], ["place", "piece", "first", "last"])
+
+    return found
+
+
+def _sorted_suffixes(text: np.ndarray, total: int) -> np.ndarray:
+    """The first ``total`` positions in the order of the fifty bytes from each on.
+    Ranks by eight bytes give those by sixteen, thirty-two and fifty; ``text`` has zeros to spare."""
+    key = np.zeros(total, dtype=np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | text[k : k + total]
+    order = np.argsort(key)
+    for further in (8, 16, SPAN - 32):
+        ordered = key[order]
+        rank = np.zeros(total + further, dtype=np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+        key = rank[:total] << np.uint64(32) | rank[further:]
+        order = np.argsort(key)
+    return order
 
 
 def equal_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,77 +190,100 @@ def equal_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     size = np.array([len(p) for p in pieces], dtype=np.int64)
     begin = np.cumsum(size) - size
     text = np.frombuffer(b"".join(pieces) + bytes(SPAN + 8), dtype=np.uint8)
-    total = int(size.sum())
-    order = _sorted_suffixes(text, np.arange(total + 1))
-    rank = np.empty(total + 1, dtype=np.int64)
-    rank[order] = np.arange(total + 1)
-    preceding = text[order]
-    follows = rank[np.minimum(order + 1, total)]
-    differs = np.concatenate([[True], preceding[1:] != preceding[:-1]])
-    group = np.zeros(total + 1, dtype=np.int32)
-    for _ in range(SPAN):
+    total = int(size.sum()) + 1
+    order = _sorted_suffixes(text, total)
+    rank = np.empty(total, dtype=np.int32)
+    rank[order] = np.arange(total, dtype=np.int32)
+    follows = rank[np.minimum(order + 1, total - 1)]
+    starts = text[order]
+    differs = np.concatenate([[True], starts[1:] != starts[:-1]])
+    same = np.flatnonzero(~differs)
+    before, after = follows[same - 1], follows[same]
+    for _ in range(SPAN - 1):
         # a prefix one longer: the same first byte, then the same prefix as before
-        after = group[follows]
-        new = differs.copy()
-        new[1:] |= after[1:] != after[:-1]
-        group = np.cumsum(new, dtype=np.int32)
+        group = np.cumsum(differs, dtype=np.int32)
+        still = group[before] == group[after]
+        differs[same[~still]] = True
+        same, before, after = same[still], before[still], after[still]
     at = gather_runs(begin, size - SPAN + 1)
-    return at, group[rank[at]]
+    return at, np.cumsum(differs, dtype=np.int32)[rank[at]]
 
 
 def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For pieces ordered by place: where each has strings whose smallest document is the same."""
-    held: list[tuple[int, bytes, int]] = []
+    """For pieces ordered by place and bytes: the stretches of each whose strings have the same smallest document."""
+    alone: list[list] = []
+    held: list[list] = []
+    now: list[list] = []
     size = 0
+
+    def file() -> int:
+        (held if len(now) > 1 else alone).extend(now)
+        return sum(len(p[1]) for p in now) if len(now) > 1 else 0
+
     for batch in batches:
-        for row in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-            if size > SUFFIXES_AT_ONCE and row[0] != held[-1][0]:
-                yield _owners(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[1])
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if now and now[-1][0] != row[0]:
+                size += file()
+                now = []
+                if size > SUFFIXES_AT_ONCE:
+                    yield _owners(held)
+                    held, size = [], 0
+            if now and now[-1][1] == row[1]:
+                now[-1][2], now[-1][3] = min(now[-1][2], row[2]), max(now[-1][3], row[3])
+            else:
+                now.append(list(row))
+        # a place with one piece has nothing to compare: all its strings belong to one document
+        repeated = [p for p in alone if p[2] < p[3]]
+        yield _stretches([p[1] for p in repeated], [0] * len(repeated), [len(p[1]) for p in repeated], [p[2] for p in repeated])
+        alone = []
+    file()
+    repeated = [p for p in alone if p[2] < p[3]]
+    yield _stretches([p[1] for p in repeated], [0] * len(repeated), [len(p[1]) for p in repeated], [p[2] for p in repeated])
     if held:
         yield _owners(held)
 
 
-def _owners(held: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
+def _stretches(pieces: list[bytes], low: list[int], high: list[int], owner: list[int]) -> pa.RecordBatch:
+    digests = pa.array(list(map(xxhash.xxh3_128_digest, pieces)), pa.binary())
+    return pa.RecordBatch.from_arrays([digests, pa.array(low, pa.int32()), pa.array(high, pa.int32()), pa.array(owner, pa.int64())], ["digest", "low", "high", "owner"])
+
+
+def _owners(held: list[list]) -> pa.RecordBatch:
     pieces = [h[1] for h in held]
-    at, group = equal_strings(pieces)
+    _, group = equal_strings(pieces)
     strings = np.array([len(p) - SPAN + 1 for p in pieces], dtype=np.int64)
     piece = np.repeat(np.arange(len(pieces)), strings)
-    order = np.array([h[2] for h in held], dtype=np.int64)[piece]
     first = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, order)
+    np.minimum.at(first, group, np.array([h[2] for h in held], dtype=np.int64)[piece])
     owner = first[group]
-    cut = np.concatenate([[True], (owner[1:] != owner[:-1]) | (piece[1:] != piece[:-1])])
-    begin = np.flatnonzero(cut)
+    begin = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (piece[1:] != piece[:-1])]))
     end = np.append(begin[1:], len(owner))
+    # what no later document has takes nothing away
+    later = owner[begin] < np.array([h[3] for h in held], dtype=np.int64)[piece[begin]]
+    begin, end = begin[later], end[later]
     base = (np.cumsum(strings) - strings)[piece[begin]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([pieces[p] for p in piece[begin].tolist()], pa.binary()), pa.array((begin - base).astype(np.int32)), pa.array((end - base + SPAN - 1).astype(np.int32)), pa.array(owner[begin])],
-        ["piece", "low", "high", "owner"],
-    )
+    return _stretches([pieces[p] for p in piece[begin].tolist()], begin - base, end - base + SPAN - 1, owner[begin])
 
 
 @arrow_udf(_CUT)
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the bytes in their spans."""
-    rows = []
-    for one, cuts in zip(texts, spans.to_pylist(), strict=True):
+    removed, begins, kept = [], [], []
+    for one, cuts in zip(texts, spans, strict=True):
         text = np.frombuffer(one.as_py() or b"", dtype=np.uint8)
+        if not cuts.is_valid:
+            removed.append(0)
+            begins.append(0)
+            kept.append(text.tobytes())
+            continue
         edge = np.zeros(len(text) + 1, dtype=np.int32)
-        for cut in cuts or []:
-            edge[cut["low"]] += 1
-            edge[cut["high"]] -= 1
+        np.add.at(edge, cuts.values.field("low").to_numpy(), 1)
+        np.add.at(edge, cuts.values.field("high").to_numpy(), -1)
         gone = np.cumsum(edge)[:-1] > 0
-        begins = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(gone) else 0
-        rows.append({"n_removed": int(gone.sum()), "n_spans": begins, "kept": text[~gone].tobytes()})
-    return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
-
-
-def _digest(piece: str) -> Column:
-    """Sixteen bytes that tell pieces apart, to join on instead of their text."""
-    return F.unhex(F.substring(F.sha2(piece, 256), 1, 32))
+        removed.append(int(gone.sum()))
+        begins.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()))
+        kept.append(text[~gone].tobytes())
+    return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(begins, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,18 +294,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     stand in the input and never cross documents. A null text has no bytes. Rows
     that share a doc_id leave each other alone; a null doc_id comes after all others.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     order: Column = F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1))
     rows = docs.select(docs[doc_id].alias("doc_id"), order.alias("order"), F.xxhash64(docs[text]).alias("text_hash"), F.encode(F.coalesce(docs[text], F.lit("")), "UTF-8").alias("text"))
-    wanted = spark.sparkContext.broadcast(_shared_places(rows))
-    pieces = rows.select("order", "text_hash", F.inline(_piece_finder(wanted)("text")))
-    # copies of a piece are one piece of their smallest document, however many there are
-    distinct = pieces.groupBy("place", "piece").agg(F.min("order").alias("order")).select("place", "piece", "order")
-    owners = distinct.repartition("place").sortWithinPartitions("place").mapInArrow(_first_owners, "piece binary, low int, high int, owner long")
-    owners = owners.select(_digest("piece").alias("digest"), "low", "high", "owner")
-    digests = pieces.select("order", "text_hash", "begin", _digest("piece").alias("digest"))
-    repeated = digests.join(owners, (digests["digest"] == owners["digest"]) & (digests["order"] > owners["owner"]))
+    wanted = docs.sparkSession.sparkContext.broadcast(_shared_places(rows))
+    pieces = rows.select("order", "text").mapInArrow(_different_pieces(wanted), "place long, piece binary, first long, last long")
+    owners = pieces.repartition("place").sortWithinPartitions("place", "piece").mapInArrow(_first_owners, "digest binary, low int, high int, owner long")
+    found = rows.select("order", "text_hash", "text").mapInArrow(_occurrences(wanted), "order long, text_hash long, begin int, digest binary")
+    repeated = found.join(owners, (found["digest"] == owners["digest"]) & (found["order"] > owners["owner"]))
     span = F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high")).alias("high"))
     spans = repeated.groupBy("order", "text_hash").agg(F.collect_set(span).alias("spans"))
     return rows.join(spans, ["order", "text_hash"], "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
