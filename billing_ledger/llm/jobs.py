@@ -91,7 +91,7 @@ def document_likelihood(spark: SparkSession, path: str) -> DataFrame:
     docs = table(spark, path, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = context_mixing.score_texts(docs, ~held_out)
-    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 def document_language(spark: SparkSession, path: str) -> DataFrame:

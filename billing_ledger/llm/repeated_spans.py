@@ -163,7 +163,9 @@ def _different_pieces(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]],
                     else:
                         seen[piece] = [p, order, order]
             known = np.array(list(seen.values()), dtype=np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(known[:, 0]), pa.array(list(seen), pa.binary()), pa.array(known[:, 1]), pa.array(known[:, 2])], ["place", "piece", "first", "last"])
+            found = pa.RecordBatch.from_arrays([pa.array(known[:, 0]), pa.array(list(seen), pa.binary()), pa.array(known[:, 1]), pa.array(known[:, 2])], ["place", "piece", "first", "last"])
+            # pieces of a place are alike, so side by side they compress well
+            yield found.take(pa.array(np.argsort(known[:, 0])))
 
     return found
 
@@ -265,12 +267,18 @@ def _owners(held: list[list]) -> pa.RecordBatch:
     return _stretches([pieces[p] for p in piece[begin].tolist()], begin - base, end - base + SPAN - 1, owner[begin])
 
 
+@arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for their way to their spans."""
+    return pa.array([pa.compress(t.as_buffer(), "zstd", asbytes=True) for t in texts], pa.binary())
+
+
 @arrow_udf(_CUT)
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the bytes in their spans."""
+def _cut(packed: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
+    """Compressed texts of these sizes without the bytes in their spans."""
     removed, begins, kept = [], [], []
-    for one, cuts in zip(texts, spans, strict=True):
-        text = np.frombuffer(one.as_py() or b"", dtype=np.uint8)
+    for one, size, cuts in zip(packed, sizes.to_pylist(), spans, strict=True):
+        text = np.frombuffer(pa.decompress(one.as_buffer(), size, "zstd", asbytes=True), dtype=np.uint8)
         if not cuts.is_valid:
             removed.append(0)
             begins.append(0)
@@ -303,4 +311,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     repeated = found.join(owners, (found["digest"] == owners["digest"]) & (found["order"] > owners["owner"]))
     span = F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high")).alias("high"))
     spans = repeated.groupBy("order", "text_hash").agg(F.collect_set(span).alias("spans"))
-    return rows.join(spans, ["order", "text_hash"], "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    packed = rows.select("doc_id", "order", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"), _packed("text").alias("packed"))
+    return packed.join(spans, ["order", "text_hash"], "left").select("doc_id", "n_bytes", _cut("packed", "n_bytes", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")

@@ -215,16 +215,21 @@ def test_language_of_held_out_texts(spark, data_dir, none):
 
 
 def test_likelihood_counts_every_text_once_and_adds_up():
-    table = np.full(context_mixing.CONTEXTS << context_mixing.SLOT_BITS, context_mixing.pack(np.zeros(1), np.zeros(1))[0])
+    words = context_mixing.build_vocabulary(np.array([5, -3, 9, 7]), np.array([40, 20, 20, 1]), 10, 3.0)
+    rain, river, odd = (words.tokens(np.array([k]))[0] for k in (5, 9, 7))
     counts = np.zeros((context_mixing.CONTEXTS, 2 << context_mixing.SLOT_BITS), np.int32)
-    context_mixing.count_contexts([b"the rain in the river", b"the stone"] * 20, counts)
-    learnt = context_mixing.pack(*counts.reshape(-1, 2).T)
-    likely, unlikely = context_mixing.log_probabilities([b"the rain", b"qzx vwkj"], learnt)
+    context_mixing.count_contexts(words, [np.array([rain, river, words.end])] * 20, counts)
+    table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1, 2)
+    likely, unlikely = context_mixing.log_probabilities(words, [np.array([rain, river]), np.array([river, odd])], table)
     assert likely > unlikely
-    # the end of a text and its 256 first bytes share all probability between them
-    odds = 1 / 2.0 ** context_mixing.DECISIONS
-    assert abs(odds.sum() - 1) < 1e-9
-    assert abs(10 ** context_mixing.log_probabilities([b""], table)[0] - odds[context_mixing.END]) < 1e-9
+    # whatever has been read, all that can come next shares all probability
+    for before in ([], [rain], [rain, river], [odd] * 70):
+        so_far = context_mixing.log_probabilities(words, [np.array(before, dtype=np.int64)], table)[0] if before else 0
+        after = context_mixing.log_probabilities(words, [np.array([*before, k]) for k in range(words.end + 2)], table)
+        assert abs((10 ** (after - so_far)).sum() - 1) < 1e-4
+    # without contexts a word has its share of all counts plus one
+    alone = context_mixing.log_probabilities(words, [np.array([rain])], np.zeros_like(table))[0]
+    assert abs(10**alone - 41 / (41 + 21 + 21 + 2 + 11 + 3)) < 1e-5
 
 
 def test_word_scores(spark, docs):
