@@ -219,7 +219,7 @@ def test_likelihood_counts_every_text_once_and_adds_up():
     rain, river, odd = (words.tokens(np.array([k]))[0] for k in (5, 9, 7))
     counts = np.zeros((context_mixing.CONTEXTS, 2 << context_mixing.SLOT_BITS), np.int32)
     context_mixing.count_contexts(words, [np.array([rain, river, words.end])] * 20, counts)
-    table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1, 2)
+    table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1)
     likely, unlikely = context_mixing.log_probabilities(words, [np.array([rain, river]), np.array([river, odd])], table)
     assert likely > unlikely
     # whatever has been read, all that can come next shares all probability
