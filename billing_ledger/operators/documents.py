@@ -224,8 +224,8 @@ def _html_list(items: Column) -> Column:
 
 
 def invoice_html(docs: DataFrame, profile: Row) -> DataFrame:
-    """A self-contained HTML page per invoice with parties, lines, payments
-    (omitted when there are none), totals in words, bank details, signatory
+    """A self-contained HTML page per invoice with its billing month (omitted
+    on manual invoices), parties, lines, payments (omitted when there are none), totals in words, bank details, signatory
     and terms. Every value is escaped."""
     bank = profile["bankDetails"] or {}
 
@@ -283,6 +283,7 @@ def invoice_html(docs: DataFrame, profile: Row) -> DataFrame:
         escape_markup(F.col("invoice_number")),
         F.lit("</h1><div>Issue date: "), display_date(F.col("issue_date")),
         F.lit("</div><div>Due date: "), display_date(F.col("due_date")),
+        F.coalesce(F.concat(F.lit("</div><div>Billing month: "), escape_markup(F.col("month_label"))), F.lit("")),
         F.lit("</div><section class=\"parties\"><div class=\"to\"><h3>Billed to</h3>"),
         _html_list(F.col("billed_to")),
         F.lit("</div><div class=\"by\"><h3>Billed by</h3>"),

@@ -80,6 +80,7 @@ def test_lines_and_documents(spark):
         documents.invoice_documents(ledger, PROFILE, AS_OF), PROFILE).collect()}
     assert "b &lt;note&gt;" in html["inv1"] and "<note>" not in html["inv1"]
     assert "Payments" in html["inv1"] and "Payments" not in html["inv2"]
+    assert "Billing month: March 2026" in html["inv1"] and "Billing month" not in html["inv2"]
 
 
 def _check_pdf(data: bytes) -> int:
