@@ -163,9 +163,8 @@ def _different_pieces(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]],
                     else:
                         seen[piece] = [p, order, order]
             known = np.array(list(seen.values()), dtype=np.int64).reshape(-1, 3)
-            found = pa.RecordBatch.from_arrays([pa.array(known[:, 0]), pa.array(list(seen), pa.binary()), pa.array(known[:, 1]), pa.array(known[:, 2])], ["place", "piece", "first", "last"])
-            # pieces of a place are alike, so side by side they compress well
-            yield found.take(pa.array(np.argsort(known[:, 0])))
+            # in reading order, where neighbours overlap and so compress well
+            yield pa.RecordBatch.from_arrays([pa.array(known[:, 0]), pa.array(list(seen), pa.binary()), pa.array(known[:, 1]), pa.array(known[:, 2])], ["place", "piece", "first", "last"])
 
     return found
 
