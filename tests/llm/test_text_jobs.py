@@ -247,6 +247,14 @@ def test_word_scores(spark, docs):
         assert row.score < 0
 
 
+def test_likelihood_without_texts_or_lessons(spark, none):
+    assert context_mixing.score_texts(none, F.lit(True)).count() == 0
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "rain")], "doc_id long, text string")
+    for row in context_mixing.score_texts(rows, F.lit(None).cast("boolean")).collect():
+        assert (row.learn, row.n_known, row.train_tokens, row.base_score) == (False, 0, 0, 0)
+        assert row.score < 0 and (row.bits_per_byte is None) == (row.doc_id == 1)
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     out = corpus_pipeline.run(spark, folder)
