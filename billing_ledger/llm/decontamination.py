@@ -57,8 +57,7 @@ def _seeds(hashes: np.ndarray, sizes: list[int], window: int, wanted: np.ndarray
     """The kept k-grams of a text with the words around them. ``sizes`` are the
     lengths of texts shorter than a window, which have to be met as a whole."""
     found = []
-    for size in (GRAM, *sizes):
-        whole = size if size in sizes else None
+    for size, whole in [(GRAM, False), *((s, True) for s in sizes)]:
         grams = _gram_hashes(hashes, size)
         kept = np.ones(len(grams), dtype=bool) if whole else _winnowed(grams, window - GRAM + 1)
         if wanted is not None:

@@ -147,8 +147,9 @@ def test_repeated_bytes_go_from_all_but_the_smallest_document(docs, none):
 
 def test_benchmark_passages(spark, docs, none):
     texts = texts_of(docs)
-    source = decontamination.words(texts[20])
-    items = {"long": b" ".join(source[2:20]).decode(), "short": "river 42", "copy": b" ".join(source[:13]).decode(), "none": None, "other": "no such words here"}
+    source = decontamination.words(texts[24])
+    assert len(source) > 20 and len(decontamination.words(texts[20])) == decontamination.GRAM
+    items = {"long": b" ".join(source[2:20]).decode(), "short": "river 42", "five": texts[20], "copy": b" ".join(source[:13]).decode(), "none": None, "other": "no such words here"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
     windows = {}
     for name, text in items.items():
