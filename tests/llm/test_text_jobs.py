@@ -114,6 +114,31 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert sum(d if k % 2 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_pseudonyms_of_numbers_and_dates_in_other_forms(spark):
+    # made-up numbers, and IBANs from public examples
+    phones = ["+33 6 12 34 56 78", "06 12 34 56 78", "+49 30 12345678", "030 12345678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "(555) 123-4567", "555-123-4567", "+1 555 123 4567", "612 34 56 78"]
+    ibans = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"]
+    dates = ["2024-02-29T10:00:00Z", "3/25/1990", "03/25/1990", "3.4.1990", "03.04.1990", "25-03-1990"]
+    kept = ["DE88370400440532013000", "31/31/1990", "version 1.2.3", "12,345,678", "0.123456789012"]
+    values = phones + ibans + dates + kept
+    rows = [(k, f"see {value} OK") for k, value in enumerate(values)]
+    out = {r.doc_id: r for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k", count="n").collect()}
+    new = {value: out[k].text.removeprefix("see ").removesuffix(" OK") for k, value in enumerate(values)}
+    assert [value for k, value in enumerate(values) if out[k].n != (value not in kept)] == []
+    assert all((new[value] == value) == (value in kept) for value in values)
+    for value in phones + ibans:
+        assert re.sub(r"\d", "0", new[value]) == re.sub(r"\d", "0", value)
+    digits = {value: re.sub(r"\D", "", new[value]) for value in phones}
+    assert digits[phones[0]] == "33" + digits[phones[1]][1:] and digits[phones[2]] == "49" + digits[phones[3]][1:]
+    assert digits[phones[6]] == digits[phones[7]] == digits[phones[8]][1:] and digits[phones[9]] == digits[phones[1]][1:]
+    for value in ibans:
+        plain = new[value].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert new[dates[0]].endswith("T10:00:00Z") and int(new[dates[1]].split("/")[1]) > 12
+    assert [int(n) for n in new[dates[1]].split("/")] == [int(n) for n in new[dates[2]].split("/")]
+    assert [int(n) for n in new[dates[3]].split(".")] == [int(n) for n in new[dates[4]].split(".")]
+
+
 def test_feistel_is_a_permutation(spark):
     values = spark.range(189 * 7).select(pseudonyms.feistel(F.col("id"), F.lit(189), F.lit(7), F.lit("k")).alias("v"))
     assert sorted(row.v for row in values.collect()) == list(range(189 * 7))
