@@ -258,6 +258,20 @@ def test_likelihood_counts_every_text_once_and_adds_up():
     assert abs(10**alone - 41 / (41 + 21 + 21 + 2 + 11 + 3)) < 1e-5
 
 
+def test_fitted_weights_suit_short_texts_from_the_first_word():
+    pick = np.random.default_rng(5)
+    words = context_mixing.build_vocabulary(np.arange(20), np.full(20, 100), 50, 1.0)
+    # words that don't depend on those before them, so the longest context alone misleads
+    texts = [np.append(pick.integers(0, 20, 12), words.end) for _ in range(600)]
+    counts = np.zeros((context_mixing.CONTEXTS, 2 << context_mixing.SLOT_BITS), np.int32)
+    context_mixing.count_contexts(words, texts[:500], counts)
+    table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1)
+    total, n = context_mixing.fit_weights(words, texts[:500], table)
+    fitted = total / np.maximum(n, 1)
+    short = [text[:3] for text in texts[500:]]
+    assert context_mixing.log_probabilities(words, short, table, fitted).sum() > context_mixing.log_probabilities(words, short, table).sum() + 5
+
+
 def test_word_scores(spark, docs):
     texts = texts_of(docs)
     said = {k: [*SPACE.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None] for k, t in texts.items()}
