@@ -22,6 +22,53 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "Licensed under CC0 1.0."),
 )
 
+# Licences by the names that notices use for them.
+NAMES: tuple[tuple[str, str], ...] = (
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", 'Apache License, Version 2.0 (the "License")'),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    *((f"{short}-{n}.0", f"GNU {name}General Public License{form}{n}") for short, name, n in (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser ", 3)) for form in (", version ", " version ", " v")),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("CC0-1.0", "CC0 1.0"),
+)
+SUBJECTS = ("", *(f"This {thing} is " for thing in ("work", "project", "program", "software", "library", "file", "code")))
+VERBS = ("licensed under", "released under", "distributed under", "available under")
+
+# The headers that licences ask for at the top of a file.
+GNU_HEADER = """This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}General Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}General Public License for more details.
+You should have received a copy of the GNU {name}General Public License along with this {thing}. If not, see <https://www.gnu.org/licenses/>."""
+HEADERS: tuple[tuple[str, str], ...] = (
+    *(
+        (license_id, GNU_HEADER.format(thing=thing, name=name, version=version))
+        for license_id, name, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"))
+        for thing in ("program", "library")
+    ),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions
+and limitations under the License.""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public"),
+)
+
 # Spellings that mean the same in a licence, as (written, canonical). Both begin
 # with the same three letters of a word, which find_licenses relies on.
 EQUIVALENT_SPELLINGS: tuple[tuple[str, str], ...] = (
@@ -39,10 +86,12 @@ EQUIVALENT_SPELLINGS: tuple[tuple[str, str], ...] = (
     ("organisation", "organization"),
     ("copyright owner", "copyright holder"),
     ("per cent", "percent"),
+    ("https", "http"),
 )
 
-# A line that names the holder; wrapped sentences about "copyright notices" stay.
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(copyright[ \t]*(\(c\)|©|<|\d{4})|\(c\)|©|all rights reserved)[^\n]*$"
+# The part of a line that names the holder, up to a notice on the same line; wrapped sentences about "copyright notices" stay.
+_NOTICE = r"\b(?:(?:licen[sc]ed|released|distributed|available) under|this [a-z]+ (?:is|code)|permission is|redistribution and|spdx-license)\b"
+COPYRIGHT_LINE = rf"(?im)^[ \t#*/;-]*(copyright[ \t]*(\(c\)|©|<|\d{{4}})|\(c\)|©|all rights reserved)(?:(?!{_NOTICE})[^\n])*+"
 
 
 def canonical(text: Column) -> Column:
@@ -55,10 +104,12 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses() -> list[tuple[str, str]]:
-    """(license_id, text) of the packaged licences and of the one-line notices."""
+    """(license_id, text) of the packaged licences, their headers and the one-line notices."""
     folder = resources.files(__package__) / "licenses"
     texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
-    return sorted(texts) + list(NOTICES)
+    notices = [(license_id, f"{subject}{verb} {the}{name}") for license_id, name in NAMES for subject in SUBJECTS for verb in VERBS for the in ("", "the ")]
+    tags = [(license_id, f"SPDX-License-Identifier: {license_id}{end}") for license_id in sorted({k for k, _ in (*texts, *NAMES)}) for end in ("", "-only", "-or-later")]
+    return sorted(texts) + list(NOTICES) + list(HEADERS) + notices + tags
 
 
 def _start(text: Column) -> Column:

@@ -88,6 +88,17 @@ def test_licenses_in_other_words_and_wrapping(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "document", 0, "MIT"), (2, "line", 2, "MIT")]
 
 
+def test_licenses_by_full_text_header_and_notice_beside_the_holder(spark):
+    known = license_scan.known_licenses()
+    whole = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    rows = [(name, next(text for k, text in known if k == name)) for name in whole]
+    rows += [("Apache-2.0", 'x = 1\n# Licensed under the Apache License, Version 2.0 (the "License");\ny = 2')]
+    # a made-up holder
+    rows += [("MIT", "Copyright (c) 2020 Somebody Invented. Licensed under the MIT License."), ("BSD-3-Clause", "a\n// SPDX-License-Identifier: BSD-3-Clause\nb")]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(name, name) for name, _ in rows}
+
+
 def test_only_the_longest_snapshot_of_a_conversation_stays(spark):
     # made-up turns: 1 and 2 are prefixes of 3, 4 equals 3, 5 differs in a role
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), ("assistant", "bye")]
