@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_ledger.llm import byte_bpe, chat_snapshots, context_mixing, decontamination, language_id, license_scan, pseudonyms, quality_rules, repeated_spans, simhash
+from billing_ledger.llm import byte_bpe, chat_snapshots, context_mixing, decontamination, language_id, license_scan, phrases, pseudonyms, quality_rules, ranked_search, repeated_spans, simhash, word_paths
 
 QUALITY_POLICY = 2
 PSEUDONYM_KEY = "spark.text.pseudonymKey"
@@ -107,3 +107,19 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of the rest."""
     found = repeated_spans.without_repeats(table(spark, path, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bound_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases."""
+    return phrases.collocations(table(spark, path, "documents"))
+
+
+def repeated_words(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of every document repeat earlier ones in long runs, and a digest of the others."""
+    found = word_paths.without_repeated_words(table(spark, path, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.best_documents(table(spark, path, "documents"), table(spark, path, "benchmark"))
