@@ -158,7 +158,8 @@ def without_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str =
     columns = "mark long, path long, order long, text_hash long, begin long, length long"
     paths = rows.select("order", "text_hash", "text").mapInArrow(_shared_paths(filters), columns)
     first = paths.groupBy("mark", "path").agg(F.min("order").alias("first"), F.max("order").alias("last")).filter("first < last")
-    repeated = paths.join(first.drop("last"), ["mark", "path"]).filter("order > first")
+    # shuffled once more, the few first ones let Spark split the places of a very common path over several tasks
+    repeated = paths.join(first.drop("last").repartition("mark", "path"), ["mark", "path"]).filter("order > first")
     spans = repeated.groupBy("order", "text_hash").agg(F.collect_list(F.struct("begin", "length")).alias("spans"))
     cut = rows.join(spans, ["order", "text_hash"], "left").select("doc_id", _cut("text", "spans").alias("cut"))
     return cut.select("doc_id", "cut.*")
