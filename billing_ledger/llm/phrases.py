@@ -6,7 +6,8 @@ words, all but one, have both proved frequent, and goes on until it has seen eve
 shard once. So phrases of two and three words are counted while the words still are,
 and only where they can matter. A count of ten over four shards means three or more in
 one of them; that share of the threshold is what proves a part frequent, and so no
-phrase that reaches the threshold is missed.
+phrase that reaches the threshold is missed. Most pairs of words are rare, however
+common the words are: counts of hashed pairs, taken beforehand, rule those out.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billing_ledger.llm.arrays import slices
-from billing_ledger.llm.words import alphabet, find_words, mixed
+from billing_ledger.llm.words import Words, alphabet, find_words, mixed
 from billing_ledger.sources.ledger import checkpoint_root, ensure_checkpoint_dir
 
 SHARDS = 4
 SLOT_BITS = 24
-TEXT_AT_ONCE = 4_000_000
+MOST_FILTER_BITS = 30
+TEXT_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 16_000_000
 NEVER = 255
 BUCKET = 32768
 
@@ -34,9 +37,14 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _COUNTS = "lang string, w1 long, w2 long, w3 long, word string, n long"
 
 
+def _key(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:
+    """One number for a word (second is 0) or a pair of words."""
+    return mixed(first * np.uint64(3) + second)
+
+
 def _slot(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:
-    """Where the state of a word (second is 0) or of a pair of words is kept."""
-    return (mixed(first * np.uint64(3) + second) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    """Where the state of a word or of a pair of words is kept."""
+    return (_key(first, second) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +54,61 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_slot(first, second) + 1)], ["slot"])
 
 
+def _neighbours(found: Words) -> np.ndarray:
+    """Whether each word and the next one are in the same piece: no break lies between their first letters."""
+    breaks = np.zeros(256, dtype=bool)
+    breaks[list(_BREAKS)] = True
+    piece = np.cumsum(breaks[np.frombuffer(found.data, np.uint8)], dtype=np.int32)[found.begin]
+    return piece[1:] == piece[:-1]
+
+
+def _pair_lists(filter_bits: int, bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The hashed pairs of a few texts, and how often each occurs, as one list for each bucket of hashes."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = alphabet(b" \t" + _BREAKS, lower=True)
+        for batch in batches:
+            for texts in slices(batch.column(0), TEXT_AT_ONCE):
+                found = find_words(texts, values)
+                key = _key(found.value[:-1], found.value[1:])[_neighbours(found)]
+                slot, count = np.unique((key >> np.uint64(64 - filter_bits)).astype(np.uint32), return_counts=True)
+                bucket, begin = np.unique(slot >> np.uint32(filter_bits - bucket_bits), return_index=True)
+                count = np.minimum(count, 255).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(bucket.astype(np.int64)),
+                        pa.array([x.tobytes() for x in np.split(slot, begin[1:])] if len(slot) else [], pa.binary()),
+                        pa.array([x.tobytes() for x in np.split(count, begin[1:])] if len(slot) else [], pa.binary()),
+                    ],
+                    ["bucket", "slots", "counts"],
+                )
+
+    return lists
+
+
+def _possible_pairs(texts: DataFrame, threshold: int) -> tuple[int, np.ndarray]:
+    """The size of a filter of hashed pairs in bits' powers of two, and the filter: pairs
+    that miss it occur less than ``threshold`` times. It grows with the texts up to 128 MB;
+    a fuller one lets more pairs be counted, which costs time only."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    filter_bits = min(MOST_FILTER_BITS, max(SLOT_BITS, (size // 2).bit_length()))
+    bucket_bits = min(filter_bits - 3, max(4, (size // PAIRS_AT_ONCE).bit_length()))
+    width = 1 << (filter_bits - bucket_bits)
+    enough = min(threshold, 255)
+
+    def filter_part(key: tuple, lists: pa.Table) -> pa.Table:
+        slot = np.concatenate([np.frombuffer(x, np.uint32) for x in lists["slots"].to_pylist()]) & np.uint32(width - 1)
+        count = np.concatenate([np.frombuffer(x, np.uint8) for x in lists["counts"].to_pylist()])
+        bits = np.bincount(slot, weights=count, minlength=width) >= enough
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    lists = texts.select("text").mapInArrow(_pair_lists(filter_bits, bucket_bits), "bucket long, slots binary, counts binary")
+    bits = np.zeros((1 << bucket_bits, width // 8), dtype=np.uint8)
+    for row in lists.groupBy("bucket").applyInArrow(filter_part, "bucket long, bits binary").toLocalIterator():
+        bits[row.bucket] = np.frombuffer(row.bits, dtype=np.uint8)
+    return filter_bits, bits.reshape(-1)
+
+
 def _counted(lang: str, words: list[np.ndarray], spelled: list[str] | None, count: np.ndarray) -> pa.RecordBatch:
     size = len(count)
     ids = [pa.array(w.view(np.int64)) for w in words] + [pa.array(np.zeros(size, np.int64))] * (3 - len(words))
@@ -53,13 +116,13 @@ def _counted(lang: str, words: list[np.ndarray], spelled: list[str] | None, coun
     return pa.RecordBatch.from_arrays([pa.repeat(lang, size), *ids, spelling, pa.array(count, pa.int64())], ["lang", "w1", "w2", "w3", "word", "n"])
 
 
-def _scan(step: int, active_from: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scan(step: int, active_from: Broadcast, possible: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts of the words and phrases that are active in this scan."""
 
     def due(since: np.ndarray) -> np.ndarray:
         return (since <= step) & (step < since + SHARDS)
 
-    def phrases(lang: str, texts: pa.Array, values: np.ndarray, breaks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def phrases(lang: str, texts: pa.Array, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = find_words(texts, values)
         word = found.value
         if not len(word):
@@ -69,9 +132,9 @@ def _scan(step: int, active_from: Broadcast) -> Callable[[Iterator[pa.RecordBatc
             spelled = [w.lower().decode() for w in found.spell(at)]
             yield _counted(lang, [word[at]], spelled, count)
         since = active_from.value
-        # words follow each other if no break lies between their first letters
-        piece = np.cumsum(breaks[np.frombuffer(found.data, np.uint8)], dtype=np.int32)[found.begin]
-        pair = piece[1:] == piece[:-1]
+        filter_bits, bits = possible.value
+        slot = (_key(word[:-1], word[1:]) >> np.uint64(64 - filter_bits)).astype(np.int64)
+        pair = _neighbours(found) & (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
         known = since[_slot(word, np.uint64(0))].astype(np.int16)
         start = np.where(pair, np.maximum(known[1:], known[:-1]), NEVER)
         for size, starts in ((2, start), (3, None)):
@@ -88,14 +151,12 @@ def _scan(step: int, active_from: Broadcast) -> Callable[[Iterator[pa.RecordBatc
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = alphabet(b" \t" + _BREAKS, lower=True)
-        breaks = np.zeros(256, dtype=bool)
-        breaks[list(_BREAKS)] = True
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
                 mine = pa.compute.equal(langs, lang)
                 for texts in slices(batch.column(1).filter(mine), TEXT_AT_ONCE):
-                    yield from phrases(lang, texts, values, breaks)
+                    yield from phrases(lang, texts, values)
 
     return scan
 
@@ -110,13 +171,14 @@ def count_phrases(docs: DataFrame, threshold: int, lang: str = "lang", text: str
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4()}"
     rows = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), docs[text].alias("text"), F.pmod(F.xxhash64(docs[key]), F.lit(SHARDS)).alias("shard"))
+    possible = spark.sparkContext.broadcast(_possible_pairs(rows, threshold))
     since = np.full(1 << SLOT_BITS, NEVER, dtype=np.uint8)
     enough = -(-threshold // SHARDS)
     step, last = 0, SHARDS
     while step < last:
         shard = rows.filter(F.col("shard") == step % SHARDS).select("lang", "text")
         sent = spark.sparkContext.broadcast(since)
-        found = shard.mapInArrow(_scan(step, sent), _COUNTS).groupBy("lang", "w1", "w2", "w3", "word").agg(F.sum("n").alias("n"))
+        found = shard.mapInArrow(_scan(step, sent, possible), _COUNTS).groupBy("lang", "w1", "w2", "w3", "word").agg(F.sum("n").alias("n"))
         found.write.parquet(f"{folder}/scan={step}")
         frequent = spark.read.parquet(f"{folder}/scan={step}").filter((F.col("w3") == 0) & (F.col("n") >= enough)).select("w1", "w2")
         new = np.zeros(1 << SLOT_BITS, dtype=bool)
