@@ -21,6 +21,7 @@ from billing_ledger.operators.common import first_arrivals, targeted
 from billing_ledger.sources.ledger import Ledger, uuid_from
 
 _INT_MAX = 2147483647
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -40,12 +41,24 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
+def without_removed(df: DataFrame, removed_clients: DataFrame | None) -> DataFrame:
+    """Requests joined to their client (``_cid``), which is missing (null) where
+    the same batch deleted it, by ``removed_clients`` (client_id, seq), before they arrived."""
+    if removed_clients is None:
+        return df
+    gone = removed_clients.select(F.col("client_id").alias("_gone_client"), F.col("seq").alias("_gone_seq"))
+    joined = df.join(gone, df.client_id == gone._gone_client, "left")
+    there = F.coalesce(F.col("_gone_seq") > F.col("seq"), F.lit(True))
+    return joined.withColumn("_cid", F.when(there, F.col("_cid"))).drop("_gone_client", "_gone_seq")
+
+
+def client_onboarding(ledger: Ledger, requests: DataFrame, removed_clients: DataFrame | None = None) -> Applied:
     """Clean and validate new-client requests; append the accepted clients.
 
     Reasons, first failing: 'missing_name_or_code', then 'duplicate_code' (the
     tenant already has the cleaned code, counting earlier acceptances; other
-    tenants' codes never clash). Fees that are not numbers become 0.
+    tenants' codes never clash). Fees that are not numbers become 0. A client in
+    ``removed_clients`` (client_id, seq) frees its code for later requests.
     """
     req = first_arrivals(requests, "create")
     cleaned = req.select(
@@ -65,16 +78,21 @@ def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
         clean_upper(F.col("gstin")).alias("gstin"),
         clean_upper(F.col("pan")).alias("pan"),
     )
-    taken = (
-        targeted(ledger.practice_clients, cleaned, ["user_id", "code"], ["user_id", "code"])
-        .select(F.col("user_id").alias("_uid"), F.col("code").alias("_code"))
-        .distinct()
-        .withColumn("_taken", F.lit(True))
+    holders = targeted(ledger.practice_clients, cleaned, ["user_id", "code"], ["user_id", "code"])
+    if removed_clients is None:
+        until = F.lit(_NEVER)
+    else:
+        gone = removed_clients.select(F.col("client_id").alias("_gone_client"), F.col("seq").alias("_gone_seq"))
+        holders = holders.join(gone, holders.id == gone._gone_client, "left")
+        until = F.coalesce(F.col("_gone_seq"), F.lit(_NEVER))
+    taken = holders.groupBy(F.col("user_id").alias("_uid"), F.col("code").alias("_code")).agg(
+        F.max(until).alias("_taken_until")
     )
     missing = (F.col("name") == "") | (F.col("code") == "")
     df = cleaned.join(taken, (cleaned.user_id == taken._uid) & (cleaned.code == taken._code), "left")
     # rank among complete requests for the same tenant and code
-    df = df.withColumn("_complete", ~missing)
+    df = df.withColumn("_taken", F.coalesce(F.col("_taken_until") > F.col("seq"), F.lit(False)))
+    df = df.withColumn("_complete", ~missing & ~F.col("_taken"))
     df = df.withColumn(
         "_rank",
         F.row_number().over(Window.partitionBy("user_id", "code", "_complete").orderBy(F.col("seq").asc())),
@@ -83,7 +101,7 @@ def client_onboarding(ledger: Ledger, requests: DataFrame) -> Applied:
         "reason",
         _reason(
             (missing, "missing_name_or_code"),
-            (F.col("_taken").isNotNull() | (F.col("_rank") > 1), "duplicate_code"),
+            (F.col("_taken") | (F.col("_rank") > 1), "duplicate_code"),
         ),
     )
     accepted = F.col("reason").isNull()
@@ -169,12 +187,7 @@ def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFr
         "default_supervision_fee",
     )
     df = req.join(clients, (req.client_id == clients._cid) & (req.user_id == clients._cuid), "left")
-    client_missing = F.col("_cid").isNull()
-    if removed_clients is not None:
-        gone = removed_clients.select(F.col("client_id").alias("_gone_client"), F.col("seq").alias("_gone_seq"))
-        df = df.join(gone, df.client_id == gone._gone_client, "left")
-        client_missing = client_missing | F.coalesce(F.col("_gone_seq") < F.col("seq"), F.lit(False))
-    df = df.withColumn("_client_missing", client_missing)
+    df = without_removed(df, removed_clients)
     stype = clean_session_type(F.col("session_type"))
     manual = parse_number(F.col("fee_amount"))
     default_fee = F.when(stype == "supervision", F.col("default_supervision_fee")).otherwise(
@@ -198,7 +211,7 @@ def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFr
     df = df.withColumn(
         "reason",
         _reason(
-            (F.col("_client_missing"), "unknown_client"),
+            (F.col("_cid").isNull(), "unknown_client"),
             (F.col("_date").isNull(), "invalid_date"),
             (~F.col("_duration_ok"), "invalid_duration"),
             (F.col("_fee").isNull() | (F.col("_fee") <= 0), "invalid_fee"),
@@ -235,13 +248,14 @@ def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFr
     return Applied(results.drop("received_at"), ledger.with_tables(session_logs=sessions))
 
 
-def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
+def session_correction(ledger: Ledger, requests: DataFrame, removed_clients: DataFrame | None = None) -> Applied:
     """Apply edits to unbilled sessions, with no default-fee fallback.
 
     Reasons, first failing: 'unknown_session', 'invoiced_session',
     'unknown_client', 'invalid_date_or_duration', 'invalid_fee'. The fee is
     checked before rounding, so 0.004 is accepted and stored as 0.00. Per
-    session, the accepted edit with the highest seq wins.
+    session, the accepted edit with the highest seq wins. ``removed_clients``
+    is as in session_logging.
     """
     req = first_arrivals(requests, "edit")
     sessions = targeted(ledger.session_logs, req, ["id"], ["id"]).select(
@@ -252,6 +266,7 @@ def session_correction(ledger: Ledger, requests: DataFrame) -> Applied:
     )
     df = req.join(sessions, (req.id == sessions._sid) & (req.user_id == sessions._suid), "left")
     df = df.join(clients, (df.client_id == clients._cid) & (df.user_id == clients._cuid), "left")
+    df = without_removed(df, removed_clients)
     duration, duration_ok = _duration(F.col("duration_minutes"))
     fee_text = F.when(F.col("fee_amount").isNull() | (F.col("fee_amount") == ""), F.lit("0")).otherwise(
         F.col("fee_amount")

@@ -1,17 +1,8 @@
 """The service entry job: apply a whole request batch to a ledger snapshot and
 publish the next snapshot.
 
-Requests apply in phases, each phase in ``seq`` order: accounts
-(registration, sign-in, logout), clients (create, delete), sessions (create,
-edit, delete), billing, then the invoice desk. A phase sees everything the
-earlier phases accepted. Where phases interact, arrival order still decides:
-a session logged before a client deletion blocks it and one logged after it
-finds no client; a session logged after a bill request for its month is
-left for a later one; and the desk applies voids, share links, payment
-removals and payments together, in arrival order per invoice.
-Between phases the ledger is checkpointed into the cluster's shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recovered from the last phase instead of from the original snapshot.
+Account requests touch no client, session or invoice, and so are applied by themselves.
+All others take effect in the order they arrived, whatever their kind.
 """
 
 from __future__ import annotations
@@ -21,9 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_ledger.operators import accounts, billing, corrections, desk, intake
-from billing_ledger.operators.common import targeted
-from billing_ledger.operators.intake import Applied
+from billing_ledger.operators import accounts, batch
+from billing_ledger.operators.common import first_arrivals
 from billing_ledger.plans.requests import load_issuer
 from billing_ledger.sources.ledger import Ledger, ensure_checkpoint_dir, read_ledger, read_requests
 from billing_ledger.sources.snapshot import publish
@@ -32,93 +22,29 @@ AS_OF = dt.date(2026, 4, 15)
 NOW = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 
 
-def _outcomes(applied: Applied, table: str, action: str) -> DataFrame:
-    r = applied.results
-    return r.select(
-        F.lit(table).alias("request_table"),
-        F.lit(action).alias("action"),
-        "request_id",
-        "seq",
-        "reason",
-    )
-
-
-def _cut(ledger: Ledger, *changed: str) -> Ledger:
-    """Materialise the tables a phase changed, so later phases start from
-    stored tables instead of replaying the whole batch."""
-    return ledger.with_tables(**{name: getattr(ledger, name).checkpoint(eager=True) for name in changed})
-
-
 def apply_batch(spark: SparkSession, path: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> tuple[Ledger, DataFrame]:
     """Apply all four request tables; return the final ledger and one outcome
     row per request (request_table, action, request_id, seq, reason)."""
     ensure_checkpoint_dir(spark)
     ledger = read_ledger(spark, path)
-    reqs = {name: read_requests(spark, path, name) for name in
-            ("client_requests", "session_requests", "invoice_requests", "account_requests")}
-    profile = load_issuer(spark, path)
-    outcomes: list[DataFrame] = []
-
-    def step(applied: Applied, table: str, action: str) -> Ledger:
-        # Outcomes read the ledger as of their phase, which the cuts below
-        # keep short, so they need no materialisation of their own.
-        outcomes.append(_outcomes(applied, table, action))
-        return applied.ledger
-
-    ledger = step(accounts.account_registration(ledger, reqs["account_requests"]), "account_requests", "register")
-    ledger = step(accounts.identity_sign_in(ledger, reqs["account_requests"]), "account_requests", "google")
-    cleanup = accounts.login_cleanup(ledger, reqs["account_requests"], now)
-    # No later phase reads tenants or logins, so they need no cut here.
-    ledger = cleanup.ledger
-
-    ledger = step(intake.client_onboarding(ledger, reqs["client_requests"]), "client_requests", "create")
-    ledger = _cut(ledger, "practice_clients")
-    # Client deletions and session logging are judged in arrival order: a
-    # session logged before a deletion blocks it, one logged after an accepted
-    # deletion finds no client.
-    before_deletions = ledger
-    # Only sessions for clients that a deletion names can block one.
-    deletions = reqs["client_requests"].filter(F.col("action") == "delete")
-    for_deleted = targeted(reqs["session_requests"], deletions, ["client_id"], ["id"])
-    pending = (
-        intake.session_logging(before_deletions, for_deleted)
-        .results.filter(F.col("reason").isNull())
-        .select("client_id", "user_id", "seq")
-    )
-    removal = corrections.client_removal(ledger, reqs["client_requests"], pending)
-    removed = removal.results.filter(F.col("reason").isNull()).select("client_id", "seq")
-    ledger = step(removal, "client_requests", "delete")
-    ledger = _cut(ledger, "practice_clients")
-
-    logged = intake.session_logging(before_deletions, reqs["session_requests"], removed)
-    # Sessions logged in this batch can only be billed by later bill requests.
-    arrivals = logged.results.filter(F.col("reason").isNull()).select("session_id", "seq")
-    outcomes.append(_outcomes(logged, "session_requests", "create"))
-    ledger = ledger.with_tables(session_logs=logged.ledger.session_logs)
-    ledger = step(intake.session_correction(ledger, reqs["session_requests"]), "session_requests", "edit")
-    ledger = step(intake.session_removal(ledger, reqs["session_requests"]), "session_requests", "delete")
-    ledger = _cut(ledger, "session_logs")
-
-    ledger = step(
-        billing.month_end_billing(ledger, reqs["invoice_requests"], profile, arrivals), "invoice_requests", "bill"
-    )
-    # Later phases reach sessions only through small joins (stamps of the
-    # billed sessions, voided invoice ids), so the large session table keeps
-    # its single cut above and is not rewritten again.
-    ledger = _cut(ledger, "invoices", "practice_clients")
-    # Voids, share links, payment removals and payments interact per invoice,
-    # so they apply together, one invoice at a time in arrival order.
-    desk_applied, _ = desk.invoice_desk(ledger, reqs["invoice_requests"], as_of)
-    outcomes.append(
-        desk_applied.results.select(
-            F.lit("invoice_requests").alias("request_table"), "action", "request_id", "seq", "reason"
-        )
+    posts = read_requests(spark, path, "account_requests")
+    registered = accounts.account_registration(ledger, posts)
+    signed_in = accounts.identity_sign_in(registered.ledger, posts)
+    cleaned = accounts.login_cleanup(signed_in.ledger, posts, now)
+    # a logout always succeeds: without a login to end there is nothing to do
+    logouts = first_arrivals(posts, "logout").withColumn("reason", F.lit(None).cast("string"))
+    ledger, outcomes = batch.apply_requests(
+        cleaned.ledger,
+        *[read_requests(spark, path, name) for name in ("client_requests", "session_requests", "invoice_requests")],
+        load_issuer(spark, path),
+        as_of,
     )
-    ledger = desk_applied.ledger
-
-    out = outcomes[0]
-    for o in outcomes[1:]:
-        out = out.unionByName(o)
+    kinds = [(registered.results, "register"), (signed_in.results, "google"), (logouts, "logout")]
+    tables = [("account_requests", r.withColumn("action", F.lit(action))) for r, action in kinds] + list(outcomes.items())
+    out = None
+    for table, results in tables:
+        rows = results.select(F.lit(table).alias("request_table"), "action", "request_id", "seq", "reason")
+        out = rows if out is None else out.unionByName(rows)
     return ledger, out
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from billing_ledger.operators import accounts, audits, billing, corrections, intake, payments
+from billing_ledger.operators import accounts, audits, batch, billing, corrections, intake, payments
 from billing_ledger.operators.intake import Applied
 from billing_ledger.sources.ledger import Ledger, only_row, read_issuer_profile, read_ledger, read_requests
 from billing_ledger.sources.snapshot import publish
@@ -50,6 +50,7 @@ CHANGES = {
     "account_registration": {"tenants"},
     "identity_sign_in": {"tenants", "logins"},
     "login_cleanup": {"logins"},
+    "invoice_desk_run": {"invoices", "payments", "session_logs", "practice_clients", "invoice_share_links"},
 }
 
 
@@ -137,6 +138,19 @@ def publish_payment_reversal(spark: SparkSession, path: str, root: str, snapshot
     return _publish(spark, path, payment_reversal_run(spark, path), root, snapshot_id, "payment_reversal")
 
 
+def desk_run(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> Applied:
+    ledger, reqs = _apply(spark, path)
+    return batch.invoice_desk_run(ledger, reqs["invoice_requests"], load_issuer(spark, path), as_of)
+
+
+def invoice_desk_run(spark: SparkSession, path: str) -> DataFrame:
+    return desk_run(spark, path).results
+
+
+def publish_invoice_desk_run(spark: SparkSession, path: str, root: str, snapshot_id: str) -> str:
+    return _publish(spark, path, desk_run(spark, path), root, snapshot_id, "invoice_desk_run")
+
+
 # intake ------------------------------------------------------------------------
 
 def onboarding_run(spark: SparkSession, path: str) -> Applied:
