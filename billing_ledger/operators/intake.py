@@ -232,7 +232,14 @@ def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFr
         F.when(ok, F.col("_notes")).alias("notes"),
         "received_at",
     )
-    new_sessions = results.filter(F.col("reason").isNull()).select(
+    new_sessions = session_rows(results)
+    sessions = _append_new(ledger.session_logs, new_sessions)
+    return Applied(results.drop("received_at"), ledger.with_tables(session_logs=sessions))
+
+
+def session_rows(results: DataFrame) -> DataFrame:
+    """The accepted rows of session_logging, with received_at, as unbilled sessions."""
+    return results.filter(F.col("reason").isNull()).select(
         F.col("session_id").alias("id"),
         "user_id",
         "client_id",
@@ -244,8 +251,6 @@ def session_logging(ledger: Ledger, requests: DataFrame, removed_clients: DataFr
         F.lit(None).cast("string").alias("invoice_id"),
         F.col("received_at").alias("created_at"),
     )
-    sessions = _append_new(ledger.session_logs, new_sessions)
-    return Applied(results.drop("received_at"), ledger.with_tables(session_logs=sessions))
 
 
 def session_correction(ledger: Ledger, requests: DataFrame, removed_clients: DataFrame | None = None) -> Applied:
