@@ -64,6 +64,7 @@ def number_rows(
     day: str,
     name: str = "position",
     newest_first: bool = False,
+    running: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each partition key in the given order.
 
@@ -71,22 +72,29 @@ def number_rows(
     are numbered within a key's day, and each day starts where the key's earlier
     ones end, so a key of any size is spread over as many groups as it has
     days. Without keys all rows are numbered together. The order columns must
-    identify rows uniquely within a key.
+    identify rows uniquely within a key. ``running`` (column, name) also sums a
+    money column over the rows so far.
     """
     keys = list(partition_by)
     rows = df.withColumn("_day", F.to_date(day))
     within = Window.partitionBy(*keys, "_day").orderBy(*order_by)
     earlier = Window.partitionBy(*keys).orderBy(F.col("_day").desc() if newest_first else F.col("_day").asc())
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    money = F.col(running[0]) if running else F.lit(0)
     starts = (
         rows.groupBy(*keys, "_day")
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn("_start", F.coalesce(F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("_start", *[F.col(c).alias(f"_of_{c}") for c in (*keys, "_day")])
+        .agg(F.count(F.lit(1)).alias("_size"), F.sum(money).alias("_money"))
+        .withColumns({"_start": F.coalesce(F.sum("_size").over(before), F.lit(0)), "_base": F.coalesce(F.sum("_money").over(before), F.lit(0))})
+        .select("_start", "_base", *[F.col(c).alias(f"_of_{c}") for c in (*keys, "_day")])
     )
     numbered = rows.withColumn("_nth", F.row_number().over(within))
+    sums = []
+    if running:
+        numbered = numbered.withColumn("_so_far", F.sum(money).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        sums = [(F.col("_base") + F.col("_so_far")).cast(df.schema[running[0]].dataType).alias(running[1])]
     # null-safe, so a null key or day is numbered like any other
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*keys, "_day")]
-    return numbered.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_nth")).cast("int").alias(name))
+    return numbered.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_nth")).cast("int").alias(name), *sums)
 
 
 def top_rows(

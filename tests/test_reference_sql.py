@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from billing_ledger.plans import columns, documents, maintenance, reports, requests
+from billing_ledger.plans import books, columns, documents, maintenance, reports, requests
 from billing_ledger.plans.reference_sql import reference_sql
 from billing_ledger.sources import schemas
 from tests.helpers import rows_of_python, rows_of_spark
 
-JOB_MODULES = [reports, requests, columns, maintenance, documents]
+JOB_MODULES = [reports, books, requests, columns, maintenance, documents]
 TABLES = list(schemas.LEDGER_TABLES) + list(schemas.REQUEST_TABLES) + ["issuer_profile"]
 
 
