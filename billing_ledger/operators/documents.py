@@ -189,8 +189,8 @@ DOCUMENT_COLUMNS = [
 ]
 
 
-def statement_lines(docs: DataFrame, symbol: str = "₹") -> DataFrame:
-    """The plain-text statement of each invoice, numbered from 1: ten header
+def statement_text(symbol: str = "₹") -> Column:
+    """An invoice document's plain-text statement as a list of lines: ten header
     lines, then one line per payment (newest first) or a no-payments line."""
     header = F.array(
         F.lit("Invoice"),
@@ -214,7 +214,12 @@ def statement_lines(docs: DataFrame, symbol: str = "₹") -> DataFrame:
         ),
     )
     body = F.when(F.size(F.col("payments")) > 0, pay_lines).otherwise(F.array(F.lit("No payments recorded yet.")))
-    return docs.select("invoice_id", F.posexplode(F.concat(header, body)).alias("_pos", "text")).select(
+    return F.concat(header, body)
+
+
+def statement_lines(docs: DataFrame) -> DataFrame:
+    """The plain-text statement of each invoice, one row per line, numbered from 1."""
+    return docs.select("invoice_id", F.posexplode(statement_text()).alias("_pos", "text")).select(
         "invoice_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "text"
     )
 

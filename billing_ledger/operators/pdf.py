@@ -2,13 +2,16 @@
 
 Statement text is assembled with column expressions; only the final byte
 layout of each PDF runs in Python, one Arrow batch of invoices at a time.
-The standard Helvetica font has no rupee glyph, so amounts print with
-'INR'; other characters outside its Latin-1 range print as '?'.
+Long lines wrap by the widths of their characters. The standard Helvetica font has
+no rupee sign, so amounts print with 'INR'; other characters it lacks print as '?',
+and the exact text goes with them, for searching, copying and reading aloud.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from billing_ledger.operators.documents import statement_lines
+from billing_ledger.operators.documents import statement_text
 
 # The PDF builder ships to executors by value, so executors need no
 # installed copy of this package.
@@ -27,6 +30,7 @@ PAGE_WIDTH = 595  # A4 in points
 PAGE_HEIGHT = 842
 FONT_SIZE = 11
 LEADING = 16
+LEFT = 56
 TOP = 800
 BOTTOM = 56
 LINES_PER_PAGE = (TOP - BOTTOM) // LEADING + 1
@@ -45,12 +49,54 @@ def escape_pdf_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)")
 
 
-def _latin1(text: str) -> str:
-    return text.encode("latin-1", errors="replace").decode("latin-1")
+# Widths of Helvetica's printable ASCII characters, from space on, in thousandths of the font size.
+WIDTHS = [
+    278, 278, 355, 556, 556, 889, 667, 191, 333, 333, 389, 584, 278, 333, 278, 278,
+    556, 556, 556, 556, 556, 556, 556, 556, 556, 556, 278, 278, 584, 584, 584, 556,
+    1015, 667, 667, 722, 722, 667, 611, 778, 722, 278, 500, 667, 556, 833, 722, 778,
+    667, 778, 722, 667, 611, 722, 667, 944, 667, 667, 611, 278, 278, 278, 469, 556,
+    333, 556, 556, 500, 556, 556, 278, 556, 556, 222, 222, 500, 222, 833, 556, 556,
+    556, 556, 333, 500, 278, 556, 500, 722, 500, 500, 500, 334, 260, 334, 584,
+]
+
+
+def text_width(text: str) -> float:
+    """The printed width in points. Accented letters are as wide as plain ones; for
+    others that aren't ASCII the widest character's width is a safe guess."""
+    plain = (ord(unicodedata.normalize("NFD", c)[0]) - 32 for c in text)
+    return sum(WIDTHS[k] if 0 <= k < len(WIDTHS) else max(WIDTHS) for k in plain) * FONT_SIZE / 1000
+
+
+def wrap(line: str) -> list[str]:
+    """The line in pieces that fit the page, cut after spaces where there are any; together they are the line."""
+    room = PAGE_WIDTH - 2 * LEFT
+    pieces = [""]
+    for word in re.findall(r"[^ ]* ?", line):
+        if pieces[-1] and text_width(pieces[-1] + word.rstrip(" ")) > room:
+            pieces.append("")
+        if text_width(word.rstrip(" ")) <= room:
+            pieces[-1] += word
+            continue
+        for c in word:
+            if pieces[-1] and text_width(pieces[-1] + c) > room:
+                pieces.append("")
+            pieces[-1] += c
+    return pieces
+
+
+def _show(piece: str) -> str:
+    """The operators that print a piece, with its exact text where the font lacks characters."""
+    printed = piece.encode("cp1252", errors="replace").decode("latin-1")
+    show = f"({escape_pdf_text(printed)}) Tj T*"
+    if "?" not in printed or printed.count("?") == piece.count("?"):
+        return show
+    exact = piece.encode("utf-16-be").hex().upper()
+    return f"/Span << /ActualText <FEFF{exact}> >> BDC {show} EMC"
 
 
 def render_pdf(lines: list[str]) -> bytes:
-    """A minimal valid PDF: one Helvetica text page per LINES_PER_PAGE lines."""
+    """A minimal valid PDF: one Helvetica text page per LINES_PER_PAGE printed lines."""
+    lines = [piece for line in lines for piece in wrap(line)]
     pages = [lines[i : i + LINES_PER_PAGE] for i in range(0, len(lines), LINES_PER_PAGE)] or [[]]
     objects: list[bytes] = []
     n_pages = len(pages)
@@ -60,9 +106,9 @@ def render_pdf(lines: list[str]) -> bytes:
     objects.append(f"<< /Type /Pages /Kids [{kids}] /Count {n_pages} >>".encode())
     objects.append(b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>")
     for i, page in enumerate(pages):
-        ops = [f"BT /F1 {FONT_SIZE} Tf {LEADING} TL 56 {TOP} Td"]
+        ops = [f"BT /F1 {FONT_SIZE} Tf {LEADING} TL {LEFT} {TOP} Td"]
         for line in page:
-            ops.append(f"({escape_pdf_text(_latin1(line))}) Tj T*")
+            ops.append(_show(line))
         ops.append("ET")
         stream = "\n".join(ops).encode("latin-1")
         objects.append(
@@ -93,13 +139,8 @@ def _render_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def invoice_pdfs(docs: DataFrame) -> DataFrame:
-    """(invoice_id, file_name, pdf bytes) for every invoice document."""
-    text = statement_lines(docs, symbol="INR ")
-    per_invoice = text.groupBy("invoice_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]).alias("lines")
-    )
-    names = docs.select(
-        "invoice_id",
-        F.concat(F.regexp_replace(F.col("invoice_number"), "[^A-Za-z0-9._-]", "_"), F.lit(".pdf")).alias("file_name"),
-    )
-    return per_invoice.join(names, "invoice_id").mapInPandas(_render_batches, _PDF_OUT)
+    """(invoice_id, file_name, pdf bytes) for every invoice document. A file is named
+    after its invoice's number, in a folder of its tenant's, as tenants number alike."""
+    name = F.concat(F.url_encode("user_id"), F.lit("/"), F.url_encode("invoice_number"), F.lit(".pdf"))
+    text = docs.select("invoice_id", name.alias("file_name"), statement_text("INR ").alias("lines"))
+    return text.mapInPandas(_render_batches, _PDF_OUT)

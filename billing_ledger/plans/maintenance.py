@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billing_ledger.operators import maintenance
+from billing_ledger.operators.deidentify import deidentified
 from billing_ledger.sources.ledger import read_issuer_profile, read_ledger, single_row
-from billing_ledger.sources.snapshot import publish
+from billing_ledger.sources.snapshot import publish, publish_outputs
 
 # Tenants closed by the offboarding run: accounts of the calmspace.test practice.
 OFFBOARD_DOMAIN = "@calmspace.test"
@@ -88,3 +91,14 @@ def issuer_profile_load(spark: SparkSession, path: str) -> DataFrame:
         F.col("signatoryName").alias("signatory_name"),
         F.col("brandTagline").alias("brand_tagline"),
     )
+
+
+def ledger_deidentify(spark: SparkSession, path: str, secret: str | None = None) -> DataFrame:
+    """Every session under keys instead of ids. Without a secret the keys are of this
+    run alone: nobody can trace them, and no other run has them."""
+    return deidentified(read_ledger(spark, path), secret or secrets.token_hex())["session_logs"]
+
+
+def publish_deidentified(spark: SparkSession, path: str, root: str, run_id: str, secret: str) -> str:
+    """Write sessions, tenants, clients, invoices and payments under the same keys."""
+    return publish_outputs(spark, deidentified(read_ledger(spark, path), secret), root, run_id)

@@ -7,7 +7,6 @@ import re
 import tempfile
 from dataclasses import dataclass, fields, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -43,11 +42,20 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _table_path(path: str, name: str) -> str:
+def file_system(spark: SparkSession, path: str):
+    """A path and its file system as Spark's readers see them: without a scheme, the default one."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, system = file_system(spark, path)
+    return system.exists(found)
+
+
+def _table_path(spark: SparkSession, path: str, name: str) -> str:
     parquet = os.path.join(path, f"{name}.parquet")
-    if "://" in path or os.path.exists(parquet):
-        return parquet
-    return os.path.join(path, name)
+    return parquet if path_exists(spark, parquet) else os.path.join(path, name)
 
 
 # A published snapshot's commit marker: its id, when it was committed, and
@@ -61,12 +69,9 @@ def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, str] | None:
     """Table locations recorded by the snapshot published at ``path``, or None
     for a plain folder of tables."""
     marker = os.path.join(path, COMMIT_MARKER)
-    if ":" not in path and not os.path.exists(marker):
-        return None
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(marker).take(1)
-    except AnalysisException:
+    if not path_exists(spark, marker):
         return None
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(marker).take(1)
     if not rows or not rows[0]["tables"]:
         return None
     return dict(rows[0]["tables"])
@@ -75,7 +80,7 @@ def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, str] | None:
 def table_locations(spark: SparkSession, path: str) -> dict[str, str]:
     """Where each ledger table of the snapshot at ``path`` is stored."""
     manifest = snapshot_manifest(spark, path) or {}
-    return {name: manifest.get(name) or _table_path(path, name) for name in schemas.LEDGER_TABLES}
+    return {name: manifest.get(name) or _table_path(spark, path, name) for name in schemas.LEDGER_TABLES}
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -92,7 +97,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         raise KeyError(f"unknown table {name!r}")
     reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(_table_path(path, name))
+        return reader.parquet(_table_path(spark, path, name))
     if fmt == "csv":
         df = (
             reader.option("header", True)
@@ -145,7 +150,7 @@ def read_requests(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_issuer_profile(spark: SparkSession, path: str) -> DataFrame:
     """Read the issuer record: a one-row table (parquet), or a JSON document."""
     use_utc(spark)
-    parquet = _table_path(path, "issuer_profile")
+    parquet = _table_path(spark, path, "issuer_profile")
     if path.endswith(".json"):
         return spark.read.schema(schemas.ISSUER_PROFILE).option("multiLine", True).json(path)
     return spark.read.schema(schemas.ISSUER_PROFILE).parquet(parquet)
@@ -156,14 +161,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the one the session names in spark.checkpoint.dir, or else the one
     already set on the context. Without either, a session on one machine gets a
-    new temporary folder, and a cluster a folder in its warehouse.
+    new temporary folder, and a cluster a folder in its warehouse, which must not
+    be on a local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             root = tempfile.mkdtemp(prefix="run-")
         else:
-            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            if file_system(spark, warehouse)[1].getUri().getScheme() == "file":
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
+            root = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -103,10 +103,28 @@ def test_pdf_structure_and_pagination():
     assert b"\\(paren\\)" in data and b"back\\\\slash" in data
 
 
+def _read_back(data: bytes) -> str:
+    """The text of a PDF as a reader takes it: exact text where given, else what is printed."""
+    out = []
+    for exact, shown in re.findall(rb"(?:ActualText <FEFF([0-9A-F]*)> >> BDC )?\(((?:[^\\()]|\\.)*)\) Tj", data):
+        out.append(bytes.fromhex(exact.decode()).decode("utf-16-be") if exact else re.sub(rb"\\(.)", rb"\1", shown).decode("cp1252"))
+    return "".join(out)
+
+
+def test_pdf_keeps_long_and_foreign_names():
+    # made-up names
+    names = ["Client: " + "Anneliese von und zu Sonnenberg-Hohenlohe " * 9, "Client: अनुराधा श्रीनिवासन (डॉ.)", "Client: " + "W" * 200, "Wer? Œuvre – 張偉"]
+    data = pdf.render_pdf(names)
+    _check_pdf(data)
+    assert _read_back(data) == "".join(names)
+    for name in names:
+        assert all(pdf.text_width(piece.rstrip()) <= pdf.PAGE_WIDTH - 2 * pdf.LEFT for piece in pdf.wrap(name))
+
+
 def test_pdf_export_names_files(spark):
     docs = documents.invoice_documents(_ledger(spark), PROFILE, dt.date(2026, 4, 15))
     out = {r["file_name"]: r["pdf"] for r in pdf.invoice_pdfs(docs).collect()}
-    assert set(out) == {"ACME-0001.pdf", "ACME-0002.pdf"}
+    assert set(out) == {"u1/ACME-0001.pdf", "u1/ACME-0002.pdf"}
     for data in out.values():
         assert _check_pdf(bytes(data)) == 1
         assert b"INR 3,000.00" in bytes(data) or b"INR 150.00" in bytes(data)

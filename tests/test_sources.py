@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billing_ledger.plans import reports
 from billing_ledger.sources import schemas
-from billing_ledger.sources.ledger import only_row, read_issuer_profile, read_ledger, read_table
+from billing_ledger.sources.ledger import only_row, read_issuer_profile, read_ledger, read_table, table_locations
 from billing_ledger.sources.snapshot import is_committed, publish, read_snapshot
 
 
@@ -81,3 +81,16 @@ def test_publish_rewrites_only_changed_tables(spark, sf001, scratch_dir):
     second = snapshot_manifest(spark, again)
     assert second["payments"] == manifest["payments"]
     assert second["session_logs"] == manifest["session_logs"]
+
+
+def test_path_without_scheme_opens_on_the_default_file_system(spark, sf001):
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    # a store whose folders are not on this machine's own paths
+    hadoop.set("fs.viewfs.mounttable.store.link./ledgers", f"file://{os.path.abspath(sf001)}")
+    hadoop.set("fs.defaultFS", "viewfs://store/")
+    try:
+        assert table_locations(spark, "/ledgers")["invoices"] == "/ledgers/invoices.parquet"
+        assert read_ledger(spark, "/ledgers").invoices.count() > 0
+    finally:
+        hadoop.set("fs.defaultFS", before)
