@@ -220,6 +220,9 @@ def test_near_duplicates_against_all_pairs(spark, docs, none):
     found = {row.doc_id: row for row in simhash.near_duplicates(docs).collect()}
     assert {k: (f"{prints[k]:016x}", group[k]) for k in prints} == {k: (r.fingerprint, r.component_id) for k, r in found.items()}
     assert {row.doc_id for row in simhash.one_of_each(docs.union(docs)).collect()} == set(group.values())
+    clashing = docs.withColumns({c: F.lit(1) for c in ("_id", "_hash", "copies", "stays", "component", "print")})
+    kept = simhash.one_of_each(clashing)
+    assert kept.columns == clashing.columns and {row.doc_id for row in kept.collect()} == set(group.values())
     assert simhash.one_of_each(docs.union(docs)).count() == len(set(group.values()))
     assert simhash.near_duplicates(none).count() == 0
 
@@ -242,6 +245,16 @@ def test_near_sets_in_a_dense_cluster():
     assert np.array_equal(labels, expected)
 
 
+def test_texts_without_letters_have_no_language_and_long_ones_count_whole(spark):
+    rows = [("le chat dort", "fr"), ("the cat sleeps", "en")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert {model.predict(t)[0] for t in ("½ ² 42", "①", "", None, "_ 7")} == {"und"}
+    long = "the cat sleeps " * 200_000
+    whole = np.concatenate(list(language_id.buckets(long)))
+    assert len(whole) == 3 * len(long) - 3 and model.predict(long)[0] == "en"
+    assert (np.bincount(whole) == np.bincount(np.concatenate(list(language_id.buckets(long, at_once=7777))))).all()
+
+
 def test_language_of_held_out_texts(spark, data_dir, none):
     found = jobs.document_language(spark, os.path.join(data_dir, "sf0.01"))
     truth = jobs.table(spark, os.path.join(data_dir, "sf0.01"), "documents").select("doc_id", "lang")
@@ -277,8 +290,9 @@ def test_fitted_weights_suit_short_texts_from_the_first_word():
     counts = np.zeros((context_mixing.CONTEXTS, 2 << context_mixing.SLOT_BITS), np.int32)
     context_mixing.count_contexts(words, texts[:500], counts)
     table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1)
-    total, n = context_mixing.fit_weights(words, texts[:500], table)
-    fitted = total / np.maximum(n, 1)
+    fitted = np.repeat(np.array([[0.0], [0], [1]]), context_mixing.GATES, axis=1)
+    for _ in range(context_mixing.FIT_STEPS):
+        fitted = context_mixing.newton_step(fitted, *context_mixing.fit_sums(words, texts[:500], table, fitted))
     short = [text[:3] for text in texts[500:]]
     assert context_mixing.log_probabilities(words, short, table, fitted).sum() > context_mixing.log_probabilities(words, short, table).sum() + 5
 
@@ -298,6 +312,12 @@ def test_word_scores(spark, docs):
         assert row.score < 0
 
 
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark, docs):
+    learn = F.col("doc_id") % 3 != 0
+    one, other = ({r.doc_id: r.score for r in context_mixing.score_texts(docs.repartition(n), learn).collect()} for n in (1, 7))
+    assert one.keys() == other.keys() and all(abs(one[k] - other[k]) < 1e-3 for k in one)
+
+
 def test_likelihood_without_texts_or_lessons(spark, none):
     assert context_mixing.score_texts(none, F.lit(True)).count() == 0
     rows = spark.createDataFrame([(1, None), (1, None), (None, "rain")], "doc_id long, text string")
