@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,11 @@ def rank_file() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on; set it to keep them from being undone."""
-    return spark.conf.get(PSEUDONYM_KEY, "unset")
+    """The secret that pseudonyms depend on. A session that names none gets one of its own,
+    so that nobody can undo its pseudonyms and no other session has the same."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex())
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def chat_texts(spark: SparkSession, path: str) -> DataFrame:

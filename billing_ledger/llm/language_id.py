@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -16,21 +16,25 @@ BUCKET_BITS = 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+CHARACTERS_AT_ONCE = 1 << 20
 
+_LETTER = regex.compile(r"\p{L}")
 
-def buckets(text: str) -> np.ndarray:
-    """The bucket of every run of 1 to 3 characters, in lower case."""
+
+def buckets(text: str, at_once: int = CHARACTERS_AT_ONCE) -> Iterator[np.ndarray]:
+    """The bucket of every run of 1 to 3 characters, in lower case, for ``at_once`` characters at a time."""
     chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    found = []
-    run = np.zeros(len(chars), dtype=np.uint32)
-    for size in SIZES:
-        if len(chars) < size:
-            break
-        run = (run[: len(chars) - size + 1] ^ chars[size - 1 :]) * np.uint32(0x9E3779B1)
-        found.append(run >> np.uint32(32 - BUCKET_BITS))
-        run = run ^ (run >> np.uint32(15))
-    return np.concatenate(found) if found else run
+    for begin in range(0, len(chars), at_once):
+        some = chars[begin : begin + at_once + SIZES[-1] - 1]
+        found = []
+        run = np.zeros(len(some), dtype=np.uint32)
+        for size in SIZES:
+            if len(some) < size:
+                break
+            run = (run[: len(some) - size + 1] ^ some[size - 1 :]) * np.uint32(0x9E3779B1)
+            found.append(run[:at_once] >> np.uint32(32 - BUCKET_BITS))
+            run = run ^ (run >> np.uint32(15))
+        yield np.concatenate(found)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +43,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
             own = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
-            own += np.bincount(buckets(text.as_py()), minlength=len(own))
+            for some in buckets(text.as_py()):
+                own += np.bincount(some, minlength=len(own))
             rows[lang] = rows.get(lang, 0) + 1
     for lang, own in counts.items():
         at = np.flatnonzero(own)
@@ -59,7 +64,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not text or not _LETTER.search(text):
             return UNKNOWN, 0.0
-        total = self.prior + self.weights[buckets(text)].sum(axis=0, dtype=np.float64)
+        total = self.prior + sum(self.weights[some].sum(axis=0, dtype=np.float64) for some in buckets(text))
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

@@ -187,7 +187,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max
     judged = texts.join(first, "component").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies", (order == F.col("first")).alias("stays")
     )
-    same = docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    single = docs.join(judged.filter("not stays or copies > 1"), same, "left_anti")
-    repeated = docs.join(judged.filter("stays and copies > 1"), same, "left_semi")
+    same = docs[doc_id].eqNullSafe(judged["_id"]) & (F.xxhash64(docs[text]) == judged["_hash"])
+    single = docs.join(judged.filter(~judged["stays"] | (judged["copies"] > 1)), same, "left_anti")
+    repeated = docs.join(judged.filter(judged["stays"] & (judged["copies"] > 1)), same, "left_semi")
     return single.unionByName(repeated.dropDuplicates([doc_id, text]))
