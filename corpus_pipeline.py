@@ -15,8 +15,11 @@ from billing_ledger.sources.ledger import checkpoint_root
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality policy."""
-    judged = quality_rules.with_quality(docs, into="_quality")
-    return judged.filter(quality_rules.passes(F.col("_quality.failed_rules"), jobs.QUALITY_POLICY)).drop("_quality")
+    name = "_quality"
+    while name in docs.columns:
+        name += "_"
+    judged = quality_rules.with_quality(docs, into=name)
+    return judged.filter(quality_rules.passes(F.col(f"{name}.failed_rules"), jobs.QUALITY_POLICY)).drop(name)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
