@@ -10,7 +10,6 @@ import pytest
 
 from billing_ledger.operators import books as operators
 from billing_ledger.plans import books, reports
-from billing_ledger.sources.ledger import read_ledger
 from tests import brute
 from tests.helpers import make_ledger
 from tests.test_requests import T0, _client, _invoice

@@ -6,8 +6,6 @@ import datetime as dt
 from collections import Counter
 
 from billing_ledger.plans import batch, requests
-from billing_ledger.sources.ledger import read_ledger
-from billing_ledger.sources.snapshot import read_output, read_snapshot
 from tests import whole_batch
 
 AS_OF = dt.date(2026, 4, 15)
