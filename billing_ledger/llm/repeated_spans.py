@@ -5,9 +5,9 @@ it, so equal ones meet in the same place wherever they stand. Runs of them are c
 out as pieces, copies of a piece are reduced to one, and the different pieces of a
 place form a small text. There the sorted suffixes are grouped by common prefixes of
 length one, two, three and so on: the suffixes that begin with c and then w are those
-that c precedes among the suffixes that begin with w. Only neighbours that are still
-equal are extended. Fifty such steps leave the groups of equal fifty-byte strings, and
-the smallest document of each group keeps its copy.
+that c precedes among the suffixes that begin with w. Only bounds that the last step
+found, and neighbours that are still equal, are extended. Fifty such steps leave the
+groups of equal fifty-byte strings, and the smallest document of each group keeps its copy.
 """
 
 from __future__ import annotations
@@ -169,19 +169,34 @@ def _different_pieces(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]],
     return found
 
 
+def _in_order(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of keys of so many bits in ascending order, and the keys in that order."""
+    room = len(key).bit_length()
+    if bits + room > 64:
+        order = np.argsort(key)
+        return order, key[order]
+    packed = np.sort(key << np.uint64(room) | np.arange(len(key), dtype=np.uint64))
+    return (packed & np.uint64((1 << room) - 1)).astype(np.int64), packed >> np.uint64(room)
+
+
 def _sorted_suffixes(text: np.ndarray, total: int) -> np.ndarray:
     """The first ``total`` positions in the order of the fifty bytes from each on.
-    Ranks by eight bytes give those by sixteen, thirty-two and fifty; ``text`` has zeros to spare."""
+    Ranks by a few bytes give those by twice as many, until fifty; ``text`` has fifty zeros to spare."""
+    present = np.bincount(text, minlength=256) > 0
+    bits = max(1, (int(present.sum()) - 1).bit_length())
+    code = (np.cumsum(present) - 1).astype(np.uint64)[text]
+    room = total.bit_length()
+    done = min(SPAN, max(1, (64 - room) // bits))
     key = np.zeros(total, dtype=np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | text[k : k + total]
-    order = np.argsort(key)
-    for further in (8, 16, SPAN - 32):
-        ordered = key[order]
+    for k in range(done):
+        key = key << np.uint64(bits) | code[k : k + total]
+    order, ordered = _in_order(key, done * bits)
+    while done < SPAN:
+        further = min(done, SPAN - done)
         rank = np.zeros(total + further, dtype=np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
-        key = rank[:total] << np.uint64(32) | rank[further:]
-        order = np.argsort(key)
+        rank[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+        order, ordered = _in_order(rank[:total] << np.uint64(room) | rank[further:], 2 * room)
+        done += further
     return order
 
 
@@ -197,17 +212,27 @@ def equal_strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     rank[order] = np.arange(total, dtype=np.int32)
     follows = rank[np.minimum(order + 1, total - 1)]
     starts = text[order]
-    differs = np.concatenate([[True], starts[1:] != starts[:-1]])
-    same = np.flatnonzero(~differs)
+    # bounds[i]: suffix i differs from the one before it within the prefix length reached
+    bounds = np.concatenate([[True], starts[1:] != starts[:-1]])
+    same = np.flatnonzero(~bounds).astype(np.int32)
     before, after = follows[same - 1], follows[same]
+    # one byte further on, most neighbours are neighbours again: the bound between those passes straight on
+    beside = after == before + 1
+    extends = np.zeros(total, dtype=np.int32)
+    extends[after[beside]] = same[beside]
+    same, before, after = same[~beside], before[~beside], after[~beside]
+    found = np.flatnonzero(bounds)
+    group = np.cumsum(bounds, dtype=np.int32)
     for _ in range(SPAN - 1):
         # a prefix one longer: the same first byte, then the same prefix as before
-        group = np.cumsum(differs, dtype=np.int32)
         still = group[before] == group[after]
-        differs[same[~still]] = True
+        passed = extends[found]
+        found = np.concatenate([passed[passed > 0], same[~still]])
+        bounds[found] = True
         same, before, after = same[still], before[still], after[still]
+        group = np.cumsum(bounds, dtype=np.int32)
     at = gather_runs(begin, size - SPAN + 1)
-    return at, np.cumsum(differs, dtype=np.int32)[rank[at]]
+    return at, group[rank[at]]
 
 
 def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
