@@ -7,7 +7,9 @@ place form a small text. There the sorted suffixes are grouped by common prefixe
 length one, two, three and so on: the suffixes that begin with c and then w are those
 that c precedes among the suffixes that begin with w. Only bounds that the last step
 found, and neighbours that are still equal, are extended. Fifty such steps leave the
-groups of equal fifty-byte strings, and the smallest document of each group keeps its copy.
+groups of equal fifty-byte strings, and the smallest document of each group keeps its
+copy. Whole texts with the most copies are set aside before: all of their documents
+but the first lose every byte.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from billing_ledger.llm.arrays import gather_runs
+from billing_ledger.sources.ledger import ensure_checkpoint_dir
 
 SPAN = 50
 GRAM = 16
 FILTER_BITS = 27
 TEXT_AT_ONCE = 32_000_000
 SUFFIXES_AT_ONCE = 1_000_000
+COPIED_TEXTS = 1_000_000
 
 _CUT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
 
@@ -318,16 +322,50 @@ def _cut(packed: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(begins, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _copied_texts(rows: DataFrame, most: int) -> DataFrame:
+    """copied_hash, copied_other and first (the smallest document) of the texts that
+    most documents share, ``most`` of them at most."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    copied = (
+        rows.filter(F.octet_length("text") >= SPAN)
+        .groupBy(F.col("text_hash").alias("copied_hash"), F.col("other_hash").alias("copied_other"))
+        .agg(F.min("order").alias("first"), F.length(F.bin(F.count(F.lit(1)))).alias("digits"))
+        .filter("digits > 1")
+        .checkpoint()
+    )
+    least, held = 65, 0
+    for digits, texts in copied.groupBy("digits").count().orderBy(F.desc("digits")).collect():
+        held += texts
+        if held > most:
+            break
+        least = digits
+    return copied.filter(F.col("digits") >= least).drop("digits")
+
+
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", copied_texts: int = COPIED_TEXTS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes), one row per input row.
 
     A byte goes if it lies in a fifty-byte string that also starts in a document
     with a smaller doc_id; overlapping strings count. Strings are judged as they
     stand in the input and never cross documents. A null text has no bytes. Rows
     that share a doc_id leave each other alone; a null doc_id comes after all others.
+
+    Up to ``copied_texts`` whole texts, those with the most copies, are sent to every
+    executor so that their copies need no search. It changes the time taken, not the result.
     """
     order: Column = F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1))
-    rows = docs.select(docs[doc_id].alias("doc_id"), order.alias("order"), F.xxhash64(docs[text]).alias("text_hash"), F.encode(F.coalesce(docs[text], F.lit("")), "UTF-8").alias("text"))
+    every = docs.select(
+        docs[doc_id].alias("doc_id"),
+        order.alias("order"),
+        F.xxhash64(docs[text]).alias("text_hash"),
+        F.xxhash64(F.lit(SPAN), docs[text]).alias("other_hash"),
+        F.encode(F.coalesce(docs[text], F.lit("")), "UTF-8").alias("text"),
+    )
+    copied = F.broadcast(_copied_texts(every, copied_texts))
+    later = F.expr("text_hash = copied_hash AND other_hash = copied_other AND `order` > `first`")
+    size = F.octet_length("text").cast("long")
+    copies = every.join(copied, later, "left_semi").select("doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
+    rows = every.join(copied, later, "left_anti")
     wanted = docs.sparkSession.sparkContext.broadcast(_shared_places(rows))
     pieces = rows.select("order", "text").mapInArrow(_different_pieces(wanted), "place long, piece binary, first long, last long")
     owners = pieces.repartition("place").sortWithinPartitions("place", "piece").mapInArrow(_first_owners, "digest binary, low int, high int, owner long")
@@ -335,5 +373,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     repeated = found.join(owners, (found["digest"] == owners["digest"]) & (found["order"] > owners["owner"]))
     span = F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high")).alias("high"))
     spans = repeated.groupBy("order", "text_hash").agg(F.collect_set(span).alias("spans"))
-    packed = rows.select("doc_id", "order", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"), _packed("text").alias("packed"))
-    return packed.join(spans, ["order", "text_hash"], "left").select("doc_id", "n_bytes", _cut("packed", "n_bytes", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    packed = rows.select("doc_id", "order", "text_hash", size.alias("n_bytes"), _packed("text").alias("packed"))
+    cut = packed.join(spans, ["order", "text_hash"], "left").select("doc_id", "n_bytes", _cut("packed", "n_bytes", "spans").alias("cut"))
+    return cut.select("doc_id", "n_bytes", "cut.*").unionByName(copies)

@@ -181,6 +181,20 @@ def test_repeated_bytes_go_from_all_but_the_smallest_document(docs, none):
     assert repeated_spans.without_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("copied_texts", [0, 1, 1000])
+def test_whole_copies_lose_every_byte_whether_or_not_they_are_set_aside(spark, copied_texts):
+    long, other, short = "the tide tables for the harbour were printed twice " * 2, "é" * 40, "x" * 49
+    texts = [(5, long), (3, long), (3, long), (9, long), (None, long), (4, other), (2, other), (None, None), (6, short), (7, short), (8, other + short), (1, "")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    found = repeated_spans.without_repeats(rows, copied_texts=copied_texts).collect()
+    whole = {(5, long), (9, long), (None, long), (4, other)}
+    expected = [(k, len((t or "").encode()), len((t or "").encode()) if (k, t) in whole else 0, int((k, t) in whole)) for k, t in texts[:10]]
+    # the last one begins with the forty letters of another text
+    expected += [(8, 80 + 49, 80, 1), (1, 0, 0, 0)]
+    assert sorted((tuple(r)[:4] for r in found), key=str) == sorted(expected, key=str)
+    assert all(len(r.kept) == r.n_bytes - r.n_removed for r in found)
+
+
 def test_benchmark_passages(spark, docs, none):
     texts = texts_of(docs)
     source = decontamination.words(texts[24])
