@@ -31,7 +31,8 @@ from billing_ledger.sources.ledger import ensure_checkpoint_dir
 SPAN = 50
 GRAM = 16
 FILTER_BITS = 27
-TEXT_AT_ONCE = 32_000_000
+TEXT_AT_ONCE = 16_000_000
+ROWS_AT_ONCE = 1_000
 SUFFIXES_AT_ONCE = 1_000_000
 COPIED_TEXTS = 1_000_000
 
@@ -67,8 +68,8 @@ def _runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _portions(batches: Iterator[pa.RecordBatch], most: int = TEXT_AT_ONCE) -> Iterator[list[tuple]]:
     """The rows of a partition, in lists of about ``most`` bytes of text (their last column)."""
     held, size = [], 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+    for part in (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE)):
+        for row in zip(*(c.to_pylist() for c in part.columns), strict=True):
             held.append(row)
             size += len(row[-1])
             if size > most:
