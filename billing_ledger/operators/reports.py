@@ -154,14 +154,31 @@ def _lifetime_invoice_counts(ledger: Ledger) -> DataFrame:
 
 def client_month_report(ledger: Ledger, month: str) -> DataFrame:
     """Per tenant client for one month: sessions, lifetime invoice count,
-    amount invoiced, collected and still pending. Idle clients get zeros."""
+    amount invoiced, collected and still pending. Idle clients get zeros.
+
+    Invoices, payments and sessions are each read once: payments are summed per
+    invoice (in all, and those of the month) before they meet the invoices."""
+    keys = ["client_id", "user_id"]
+    first, end = month_start(month), next_month_start(month)
     clients = owned(ledger.practice_clients).select(
         F.col("id").alias("client_id"), "user_id", F.col("name").alias("client_name")
     )
-    measures = _client_history(ledger, month_start(month), next_month_start(month)).drop("month")
-    df = clients.join(measures, ["client_id", "user_id"], "left").join(
-        _lifetime_invoice_counts(ledger), ["client_id", "user_id"], "left"
+    paid = ledger.payments.groupBy(F.col("invoice_id").alias("_paid_id")).agg(
+        sum_money(F.col("amount")).alias("paid"),
+        sum_money(F.when(_in_range(F.col("payment_date"), first, end), F.col("amount"))).alias("collected"),
+    )
+    issued = _in_range(F.col("issue_date"), first, end)
+    pending = F.col("amount") - F.coalesce(F.col("paid"), zero_money())
+    invoices = ledger.invoices.join(paid, F.col("id") == F.col("_paid_id"), "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        sum_money(F.when(issued, F.col("amount"))).alias("invoiced_total"),
+        sum_money(F.col("collected")).alias("collected_total"),
+        sum_money(F.when(issued, pending)).alias("pending_total"),
+    )
+    sessions = ledger.session_logs.filter(_in_range(F.col("session_date"), first, end)).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("session_count")
     )
+    df = clients.join(sessions, keys, "left").join(invoices, keys, "left")
     return df.select(
         "client_id",
         "user_id",
