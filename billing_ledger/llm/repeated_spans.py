@@ -2,8 +2,8 @@
 
 Every fifty-byte string is filed under the smallest hash of the short strings in
 it, so equal ones meet in the same place wherever they stand. Runs of them are cut
-out as pieces, copies of a piece are reduced to one, and the different pieces of a
-place form a small text. There the sorted suffixes are grouped by common prefixes of
+out as pieces, and copies of a piece are reduced to one. What the different pieces of
+a place have in common with others, once each, forms a small text. There the sorted suffixes are grouped by common prefixes of
 length one, two, three and so on: the suffixes that begin with c and then w are those
 that c precedes among the suffixes that begin with w. Only bounds that the last step
 found, and neighbours that are still equal, are extended. Fifty such steps leave the
@@ -26,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from billing_ledger.llm.arrays import gather_runs
+from billing_ledger.llm.words import Runs, alphabet
 from billing_ledger.sources.ledger import ensure_checkpoint_dir
 
 SPAN = 50
@@ -34,6 +35,7 @@ FILTER_BITS = 27
 TEXT_AT_ONCE = 16_000_000
 ROWS_AT_ONCE = 1_000
 SUFFIXES_AT_ONCE = 1_000_000
+PIECES_AT_ONCE = 10_000
 COPIED_TEXTS = 1_000_000
 
 _CUT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
@@ -252,7 +254,7 @@ def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return sum(len(p[1]) for p in now) if len(now) > 1 else 0
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for row in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns), strict=True):
             if now and now[-1][0] != row[0]:
                 size += file()
                 now = []
@@ -279,18 +281,52 @@ def _stretches(pieces: list[bytes], low: list[int], high: list[int], owner: list
     return pa.RecordBatch.from_arrays([digests, pa.array(low, pa.int32()), pa.array(high, pa.int32()), pa.array(owner, pa.int64())], ["digest", "low", "high", "owner"])
 
 
+def recurring(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """In each piece, the first of its fifty-byte strings that occurs again in these pieces, and how many
+    strings there are from it to the last such (0: none). By hashes, so a few may be too many."""
+    strings = np.array([len(p) - SPAN + 1 for p in pieces], dtype=np.int64)
+    values = alphabet(b"", lower=False)
+    hashes = []
+    for k in range(0, len(pieces), PIECES_AT_ONCE):
+        text = np.frombuffer(b"".join(pieces[k : k + PIECES_AT_ONCE]), dtype=np.uint8)
+        size = strings[k : k + PIECES_AT_ONCE] + SPAN - 1
+        hashes.append(Runs(values[text]).of_length(SPAN)[gather_runs(np.cumsum(size) - size, size - SPAN + 1)])
+    found = np.concatenate(hashes)
+    order = np.argsort(found)
+    same = np.diff(found[order]) == 0
+    again = np.zeros(len(found), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    begin = np.cumsum(strings) - strings
+    at = np.arange(len(found))
+    low = np.minimum.reduceat(np.where(again, at, len(found)), begin)
+    high = np.maximum.reduceat(np.where(again, at + 1, 0), begin)
+    return low - begin, np.maximum(high - low, 0)
+
+
 def _owners(held: list[list]) -> pa.RecordBatch:
+    """What _first_owners() gives for these pieces. Only stretches with recurring strings, each once, need comparing."""
     pieces = [h[1] for h in held]
-    _, group = equal_strings(pieces)
+    first, last = (np.array([h[k] for h in held], dtype=np.int64) for k in (2, 3))
     strings = np.array([len(p) - SPAN + 1 for p in pieces], dtype=np.int64)
     piece = np.repeat(np.arange(len(pieces)), strings)
-    first = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, np.array([h[2] for h in held], dtype=np.int64)[piece])
-    owner = first[group]
+    owner = first[piece]
+    low, count = recurring(pieces)
+    some = np.flatnonzero(count)
+    if len(some):
+        numbers: dict[bytes, int] = {}
+        stretches = zip(some.tolist(), low[some].tolist(), count[some].tolist(), strict=True)
+        which = np.array([numbers.setdefault(pieces[p][b : b + n + SPAN - 1], len(numbers)) for p, b, n in stretches])
+        _, group = equal_strings(list(numbers))
+        size = np.array([len(x) - SPAN + 1 for x in numbers], dtype=np.int64)
+        own = np.full(len(numbers), np.iinfo(np.int64).max)
+        np.minimum.at(own, which, first[some])
+        least = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, group, np.repeat(own, size))
+        owner[gather_runs((np.cumsum(strings) - strings + low)[some], count[some])] = least[group[gather_runs((np.cumsum(size) - size)[which], count[some])]]
     begin = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (piece[1:] != piece[:-1])]))
     end = np.append(begin[1:], len(owner))
     # what no later document has takes nothing away
-    later = owner[begin] < np.array([h[3] for h in held], dtype=np.int64)[piece[begin]]
+    later = owner[begin] < last[piece[begin]]
     begin, end = begin[later], end[later]
     base = (np.cumsum(strings) - strings)[piece[begin]]
     return _stretches([pieces[p] for p in piece[begin].tolist()], begin - base, end - base + SPAN - 1, owner[begin])

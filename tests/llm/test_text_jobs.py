@@ -181,6 +181,19 @@ def test_repeated_bytes_go_from_all_but_the_smallest_document(docs, none):
     assert repeated_spans.without_repeats(none).count() == 0
 
 
+def test_only_stretches_that_recur_are_compared():
+    pick = random.Random(5)
+
+    def letters(n: int) -> bytes:
+        return bytes(pick.choices(range(97, 123), k=n))
+
+    phrase, passage = letters(49), letters(60)
+    pieces = [letters(20) + phrase + letters(20), letters(9) + passage + letters(30), letters(20) + phrase + letters(10), letters(40) + passage, letters(50)]
+    low, count = repeated_spans.recurring(pieces)
+    assert count.tolist() == [0, 11, 0, 11, 0]
+    assert (low[1], low[3]) == (9, 40)
+
+
 @pytest.mark.parametrize("copied_texts", [0, 1, 1000])
 def test_whole_copies_lose_every_byte_whether_or_not_they_are_set_aside(spark, copied_texts):
     long, other, short = "the tide tables for the harbour were printed twice " * 2, "é" * 40, "x" * 49
