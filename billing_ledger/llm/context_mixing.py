@@ -6,8 +6,8 @@ predicted from several contexts: none, the word before, and the two words before
 last two hashed into tables of counts taken from the training texts. A longer context
 starts from what the shorter one says and moves away from it as it has seen more. The
 predictions are mixed in the logistic domain by weights, a set for each degree of
-experience with the contexts. The weights are fitted to a sample of the training texts,
-each judged without its own counts, and then follow each text as it is read. Words
+experience with the contexts. The weights are fitted to all training texts, each
+decision judged without its own count, and then follow each text as it is read. Words
 outside the tree share a leaf, and within it go by their counts. So the probabilities
 of all that can come next add up to one.
 """
@@ -38,9 +38,10 @@ RATE = 2.0
 STEP = 8
 # how many decisions the plain weights count for when weights are fitted
 PLAIN = 100.0
-# the weights are few, so this many tokens settle them
-FIT_TOKENS = 2_000_000
 FIT_STEPS = 3
+# weights are fitted to log odds rounded to halves, from -8 to 7.5
+LEVELS = 32
+CELLS = GATES * LEVELS ** (CONTEXTS + 1) * 2
 TOKENS_AT_ONCE = 30_000
 TEXT_AT_ONCE = 1_000_000
 
@@ -49,7 +50,13 @@ _SCALE = 16
 _COUNT = np.expm1(np.arange(256) / _SCALE).astype(np.float32)
 # of both bytes of a pair: none, a few, some or many cases seen
 _FEW_TO_MANY = [0.5, 3.5, 30]
-_EXPERIENCE = np.digitize(np.add.outer(_COUNT, _COUNT).ravel(), _FEW_TO_MANY).astype(np.int32)
+# for all pairs of bytes, then for all without one of their noes, then for all without one of their yeses
+_NO = np.concatenate([np.maximum(np.tile(_COUNT, 256) - own, 0) for own in (0, 1, 0)])
+_YES = np.concatenate([np.maximum(np.repeat(_COUNT, 256) - own, 0) for own in (0, 0, 1)])
+_EXPERIENCE = np.digitize(_NO + _YES, _FEW_TO_MANY).astype(np.int32)
+# what the counts say, and how much of what the shorter context says is left beside them
+_LEFT = PRIOR / (_NO + _YES + np.float32(PRIOR))
+_NO_SHARE, _YES_SHARE = _NO * _LEFT / PRIOR, _YES * _LEFT / PRIOR
 # the longest context alone
 _PLAIN_WEIGHTS = np.repeat(np.array([[0], [0], [1]], dtype=np.float32), GATES, axis=1)
 
@@ -174,41 +181,54 @@ def _predict(words: Vocabulary, tokens: np.ndarray, contexts: np.ndarray, table:
     """For the tokens' decisions: the log odds by each context, the gate, the answers, and how many each
     token has. Tokens that are ``counted`` in the table are taken out of it for their own decisions."""
     slots, nodes, answers, count = _expand(words, tokens, contexts)
-    yes, no = words.yes.take(nodes), words.no.take(nodes)
+    yes, no = words.yes[nodes], words.no[nodes]
     odds = [np.log(yes / no)]
     gate = np.zeros(len(nodes), dtype=np.int64)
     for k, own in enumerate(slots):
-        pair = table[k].take(own)
-        said_no, said_yes = _COUNT.take(pair & 255), _COUNT.take(pair >> 8)
+        pair = table[k][own].astype(np.int64)
         if counted:
-            said_no, said_yes = np.maximum(said_no - (answers == 0), 0), np.maximum(said_yes - answers, 0)
-        share = 1 / (said_no + said_yes + PRIOR)
-        yes = (said_yes + PRIOR * yes) * share
-        no = (said_no + PRIOR * no) * share
+            pair += (answers + np.int64(1)) << 16
+        left = _LEFT[pair]
+        yes = _YES_SHARE[pair] + left * yes
+        no = _NO_SHARE[pair] + left * no
         odds.append(np.log(yes / no))
-        gate = 4 * gate + (sum((said_no + said_yes > least).view(np.uint8) for least in _FEW_TO_MANY) if counted else _EXPERIENCE.take(pair))
+        gate = 4 * gate + _EXPERIENCE[pair]
     return odds, gate, answers, count
 
 
-def fit_sums(words: Vocabulary, tokens: list[np.ndarray], table: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How the log-likelihood of texts counted in ``table`` slopes and bends at these weights, by gate."""
-    contexts_used = CONTEXTS + 1
-    slope, bend = np.zeros((GATES, contexts_used)), np.zeros((GATES, contexts_used, contexts_used))
+def count_decisions(words: Vocabulary, tokens: list[np.ndarray], table: np.ndarray, cells: np.ndarray) -> None:
+    """Add the decisions of texts counted in ``table`` to ``cells``: how many have each gate, log odds and answer."""
     for some in _parcels(tokens):
         flat, contexts, starts, size = _join(some)
         at = gather_runs(starts, size)
-        odds, gate, answers, _ = _predict(words, flat[at], contexts[:, at], table, counted=True)
-        said = 1 / (1 + np.exp(-np.clip(sum(weights[k].astype(np.float32).take(gate) * own for k, own in enumerate(odds)), -30, 30)))
-        miss, curve = answers - said, said * (1 - said)
-        for a, one in enumerate(odds):
-            slope[:, a] += np.bincount(gate, miss * one, GATES)
-            for b, other in enumerate(odds):
-                bend[:, a, b] += np.bincount(gate, curve * one * other, GATES)
+        odds, cell, answers, _ = _predict(words, flat[at], contexts[:, at], table, counted=True)
+        for own in odds:
+            cell *= LEVELS
+            cell += np.clip(2 * own + (LEVELS / 2 + 0.5), 0, LEVELS - 0.5).astype(np.int64)
+        np.add.at(cells, 2 * cell + answers, 1)
+
+
+def cell_sums(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the log-likelihood of counted decisions slopes and bends at these weights, by gate."""
+    used = np.flatnonzero(cells)
+    gate, *levels, answers = np.unravel_index(used, (GATES, *[LEVELS] * (CONTEXTS + 1), 2))
+    odds = [(level - LEVELS // 2) / 2 for level in levels]
+    said = 1 / (1 + np.exp(-np.clip(sum(weights[k][gate] * own for k, own in enumerate(odds)), -30, 30)))
+    miss, curve = cells[used] * (answers - said), cells[used] * said * (1 - said)
+    slope = np.stack([np.bincount(gate, miss * one, GATES) for one in odds], axis=1)
+    bend = np.stack([np.stack([np.bincount(gate, curve * one * other, GATES) for other in odds], axis=1) for one in odds], axis=1)
     return slope, bend
 
 
+def fit_sums(words: Vocabulary, tokens: list[np.ndarray], table: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What cell_sums() gives for texts counted in ``table``."""
+    cells = np.zeros(CELLS, dtype=np.int64)
+    count_decisions(words, tokens, table, cells)
+    return cell_sums(cells, weights)
+
+
 def newton_step(weights: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
-    """Better weights by what fit_sums() gives for all texts together."""
+    """Better weights by what cell_sums() gives for all texts together."""
     slope = slope - PLAIN * (weights - _PLAIN_WEIGHTS).T
     return weights + np.linalg.solve(bend + PLAIN * np.eye(len(weights)), slope[:, :, None])[:, :, 0].T
 
@@ -236,7 +256,7 @@ def _score(words: Vocabulary, tokens: list[np.ndarray], table: np.ndarray, first
         at = gather_runs(starts[:live] + begin, length)
         odds, gate, answers, count = _predict(words, flat[at], contexts[:, at], table)
         gate += GATES * np.repeat(np.repeat(np.arange(live), length), count)
-        mixed = sum(weights[k].take(gate) * own for k, own in enumerate(odds))
+        mixed = sum(weights[k][gate] * own for k, own in enumerate(odds))
         sign = answers.astype(np.float32) * 2 - 1
         wrong = np.exp(np.clip(-sign * mixed, -80, 80))
         ends = np.cumsum(np.add.reduceat(count, np.cumsum(length) - length))
@@ -283,27 +303,27 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([pack(own).tobytes() for own in sums.values()], pa.binary())], ["part", "packed"])
 
 
-def _fit_cells(words: Broadcast, table: Broadcast, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The numbers of fit_sums() for each batch of texts, slopes before bends."""
+def _decision_counts(words: Broadcast, table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The cells of count_decisions() that a partition's texts use."""
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
-            sums = fit_sums(words.value, _with_ends(words.value, batch.column(0)), table.value, weights)
-            cells = np.concatenate([part.ravel() for part in sums])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cells), dtype=np.int32)), pa.array(cells)], ["cell", "value"])
+            count_decisions(words.value, _with_ends(words.value, batch.column(0)), table.value, cells)
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(cells[used])], ["cell", "n"])
 
-    return fit
+    return count
 
 
 def _fit(lessons: DataFrame, words: Broadcast, table: Broadcast) -> np.ndarray:
     """Weights that suit the lessons, by Newton's method over all of them at once."""
+    found = lessons.mapInArrow(_decision_counts(words, table), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(CELLS, dtype=np.int64)
+    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
     weights = _PLAIN_WEIGHTS.astype(np.float64)
     for _ in range(FIT_STEPS):
-        sums = lessons.mapInArrow(_fit_cells(words, table, weights), "cell int, value double").groupBy("cell").agg(F.sum("value")).orderBy("cell")
-        cells = np.array([row[1] for row in sums.collect()])
-        if not len(cells):
-            break
-        weights = newton_step(weights, cells[: GATES * (CONTEXTS + 1)].reshape(GATES, -1), cells[GATES * (CONTEXTS + 1) :].reshape(GATES, CONTEXTS + 1, -1))
+        weights = newton_step(weights, *cell_sums(cells, weights))
     return weights.astype(np.float32)
 
 
@@ -349,8 +369,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     log10 probability by word counts plus one, score the one by context mixing,
     and bits_per_byte what the latter comes to for each byte of the text (null
     without bytes). A null text counts as empty, a null ``learn`` as false.
-    All training texts are counted; the mixing weights alone are fitted to a
-    sample of about FIT_TOKENS tokens of them, taken by doc_id.
+    Counts and mixing weights come from all training texts.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -374,10 +393,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         table[row.part * PART_SLOTS : (row.part + 1) * PART_SLOTS] = np.frombuffer(row.packed, dtype=np.uint16)
     shared = spark.sparkContext.broadcast(table.reshape(CONTEXTS, -1))
 
-    share = min(1.0, FIT_TOKENS / max(tokens, 1))
-    sample = rows.filter(F.col("of.learn") & (F.pmod(F.xxhash64("of.doc_id"), F.lit(1 << 20)) < share * (1 << 20))).select("text")
-    weights = _fit(sample, words, shared)
-
+    weights = _fit(lessons, words, shared)
     kind = rows.schema["of"].dataType.simpleString()
     found = rows.mapInArrow(_scorer(words, shared, weights, tokens + distinct + 1), f"of {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_n array<long>")
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()

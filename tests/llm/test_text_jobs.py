@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from billing_ledger.llm import (
     repeated_spans,
     simhash,
 )
+from billing_ledger.llm.words import WHITE_SPACE, alphabet, find_words
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -324,6 +326,25 @@ def test_fitted_weights_suit_short_texts_from_the_first_word():
     assert context_mixing.log_probabilities(words, short, table, fitted).sum() > context_mixing.log_probabilities(words, short, table).sum() + 5
 
 
+def test_weights_are_fitted_to_every_lesson(spark):
+    pick = np.random.default_rng(4)
+    # 2.4 million words, whose order differs from text to text
+    texts = [" ".join(np.array(["rain", "river", "stone", "a"])[np.cumsum(pick.random(4000) < k / 600) % 4]) for k in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_mixing.score_texts(rows, F.lit(True)).select("doc_id", "score").collect()}
+    found = find_words(pa.array(texts), alphabet(WHITE_SPACE, lower=True)).value.view(np.int64)
+    words = context_mixing.build_vocabulary(*np.unique(found, return_counts=True), len(texts), 1.0)
+    tokens = [np.append(words.tokens(own), words.end) for own in found.reshape(600, 4000)]
+    counts = np.zeros((context_mixing.CONTEXTS, 2 << context_mixing.SLOT_BITS), np.int32)
+    context_mixing.count_contexts(words, tokens, counts)
+    table = context_mixing.pack(counts).reshape(context_mixing.CONTEXTS, -1)
+    fitted = np.repeat(np.array([[0.0], [0], [1]]), context_mixing.GATES, axis=1)
+    for _ in range(context_mixing.FIT_STEPS):
+        fitted = context_mixing.newton_step(fitted, *context_mixing.fit_sums(words, tokens, table, fitted))
+    expected = context_mixing.log_probabilities(words, tokens, table, fitted.astype(np.float32))
+    assert [scores[k] for k in range(600)] == pytest.approx(expected.tolist(), rel=1e-7)
+
+
 def test_word_scores(spark, docs):
     texts = texts_of(docs)
     said = {k: [*SPACE.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None] for k, t in texts.items()}
