@@ -182,7 +182,7 @@ def count_phrases(docs: DataFrame, threshold: int, lang: str = "lang", text: str
         found.write.parquet(f"{folder}/scan={step}")
         frequent = spark.read.parquet(f"{folder}/scan={step}").filter((F.col("w3") == 0) & (F.col("n") >= enough)).select("w1", "w2")
         new = np.zeros(1 << SLOT_BITS, dtype=bool)
-        for row in frequent.mapInArrow(_slots, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
+        for row in frequent.mapInArrow(_slots, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
             begin = (row.bucket - 1) * BUCKET
             new[begin : begin + BUCKET] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
         new &= since == NEVER

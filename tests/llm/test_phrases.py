@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from billing_ledger.llm.phrases import collocations
+from billing_ledger.llm.phrases import collocations, count_phrases
 
 LOWER = {k: k + 32 for k in range(65, 91)}
 
@@ -59,3 +59,20 @@ def test_collocations_equal_a_plain_count(spark):
 
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_scans_do_not_start_a_job_for_each_partition(spark):
+    docs = spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(made_up_rows(100))], "doc_id long, text string, lang string")
+    held = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup("scans", "phrases are counted")
+        count_phrases(docs, 10)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("scans")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert 10 < len(jobs) < 250
